@@ -1,0 +1,2 @@
+-- uses: typed
+SELECT * FROM typed

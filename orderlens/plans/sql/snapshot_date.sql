@@ -1,0 +1,2 @@
+-- uses: typed
+SELECT max(order_purchase_timestamp) AS snapshot FROM typed

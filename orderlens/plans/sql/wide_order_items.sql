@@ -1,0 +1,2 @@
+-- uses: wide
+SELECT * FROM wide
