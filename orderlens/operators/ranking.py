@@ -24,16 +24,18 @@ from .joins import broadcast_if_small
 WINDOW_ROW_LIMIT = 1_000_000
 
 
-def _order_cols(values: list[str], key: str) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in values] + [F.col(key).asc()]
+def _order_cols(values: list[str], key: str | None) -> list[Column]:
+    tail = [F.col(key).asc()] if key else []
+    return [F.col(c).asc_nulls_first() for c in values] + tail
 
 
-def rank_by_window(df: DataFrame, values: list[str], key: str, out: str) -> DataFrame:
+def rank_by_window(df: DataFrame, values: list[str], key: str | None, out: str) -> DataFrame:
     """Rank in one window (small tables only)."""
-    return df.withColumn(out, F.row_number().over(Window.orderBy(*_order_cols(values, key))))
+    return df.withColumn(out, F.row_number().over(Window.orderBy(*_order_cols(values, key)))
+                         .cast("long"))
 
 
-def rank_distributed(df: DataFrame, values: list[str], key: str, out: str,
+def rank_distributed(df: DataFrame, values: list[str], key: str | None, out: str,
                      partitions: int | None = None) -> DataFrame:
     """Same ranks as :func:`rank_by_window`, computed across all partitions."""
     spark = df.sparkSession
@@ -54,13 +56,16 @@ def rank_distributed(df: DataFrame, values: list[str], key: str, out: str,
                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_rows")).alias("_offset"))
     return (with_pos.join(broadcast_if_small(offsets, parts + 1), "_part")
-            .withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
+            .withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
             .drop("_part", "_pos", "_offset"))
 
 
-def rank_rows(df: DataFrame, values: list[str], key: str, out: str, n: int,
+def rank_rows(df: DataFrame, values: list[str], key: str | None, out: str, n: int,
               window_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
-    """Rank 1..n by ``values`` ascending, ties by ``key`` ascending; method by size."""
+    """Rank 1..n by ``values`` ascending, ties by ``key`` ascending; method by size.
+
+    Without ``key``, rows equal in all ``values`` get consecutive ranks in any order.
+    """
     if n <= window_limit:
         return rank_by_window(df, values, key, out)
     return rank_distributed(df, values, key, out)

@@ -1,0 +1,2 @@
+-- uses: points
+SELECT * FROM routes
