@@ -3,7 +3,10 @@
 Plan shape: lines are enriched with seller, English category and seller point;
 orders with buyer and customer point; the two meet in one shuffle join on
 order_id.  Postcode points are pre-aggregated to one centroid per prefix before
-any join, and only size-checked small sides are broadcast.
+any join.  No side is forced into a broadcast: the planner broadcasts a side
+when its size (file statistics, or the measured shuffle size under adaptive
+execution) is below ``spark.sql.autoBroadcastJoinThreshold`` and uses a
+sort-merge join beyond it.
 """
 
 from __future__ import annotations
@@ -11,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small
 
 WIDE_COLUMNS = [
     "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
@@ -35,16 +37,15 @@ def zip_centroids(zip_points: DataFrame) -> DataFrame:
 
 def product_english_names(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """product_id, product_category_name and its English name by exact key match."""
-    names = broadcast_if_small(category_names.select("product_category_name",
-                                                     "product_category_name_english"))
+    names = category_names.select("product_category_name", "product_category_name_english")
     return (products.select("product_id", "product_category_name")
             .join(names, "product_category_name", "left")
             .select("product_id", "product_category_name", "product_category_name_english"))
 
 
 def _points(centroids: DataFrame, prefix_col: str, lat: str, lng: str) -> DataFrame:
-    return broadcast_if_small(centroids.select(F.col("zip_prefix").alias(prefix_col),
-                                               F.col("lat").alias(lat), F.col("lng").alias(lng)))
+    return centroids.select(F.col("zip_prefix").alias(prefix_col),
+                            F.col("lat").alias(lat), F.col("lng").alias(lng))
 
 
 def wide_order_items(orders: DataFrame, buyers: DataFrame, lines: DataFrame, sellers: DataFrame,

@@ -1,20 +1,9 @@
-"""Join helpers: broadcast only sides whose size has been checked."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows up to which a dimension side is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the join is
-    left to the planner (sort-merge, or adaptive broadcast from runtime sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+"""Broadcast policy of the jobs.
+
+Joins are written without hints.  Spark broadcasts a side only when its size is
+known to be below ``spark.sql.autoBroadcastJoinThreshold``: statically from
+file statistics, or at runtime from the measured shuffle output under adaptive
+execution; beyond the threshold it plans a sort-merge join (with skew splitting).
+Explicit ``broadcast`` hints are used only for sides bounded by construction
+(one row per partition, per cluster, per category position).
+"""

@@ -8,7 +8,8 @@ A window without ``partitionBy`` would move every row into one task.  Above
    even if executors are lost and tasks rerun;
 3. position inside a partition from ``monotonically_increasing_id`` (partition
    index in the high bits, row position in the low bits);
-4. per-partition row counts -> prefix sums (one row per partition, broadcast)
+4. per-partition row counts -> prefix sums (one row per partition, so the
+   broadcast is bounded by the partition count)
    -> rank = rows of all earlier partitions + position.
 """
 
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import bucket_of
 from ..session import work_dir
-from .joins import broadcast_if_small
 
 WINDOW_ROW_LIMIT = 1_000_000
 
@@ -55,7 +55,7 @@ def rank_distributed(df: DataFrame, values: list[str], key: str | None, out: str
         (F.sum("_rows").over(Window.orderBy("_part")
                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_rows")).alias("_offset"))
-    return (with_pos.join(broadcast_if_small(offsets, parts + 1), "_part")
+    return (with_pos.join(F.broadcast(offsets), "_part")
             .withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
             .drop("_part", "_pos", "_offset"))
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import safe_ratio
 from ..operators import denorm
-from ..operators.joins import broadcast_if_small
 from ..sources.tables import Tables
 from .base import load_typed_orders, load_wide
 
@@ -35,7 +34,7 @@ def category_korean_names(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     keys = (t.catalog_products.select("product_category_name")
             .where(F.col("product_category_name").isNotNull()).distinct())
-    names = broadcast_if_small(t.category_ko.select("product_category_name", "name_ko"))
+    names = t.category_ko.select("product_category_name", "name_ko")
     return keys.join(names, "product_category_name", "left")
 
 

@@ -1,0 +1,2 @@
+-- uses: catvec
+SELECT * FROM cat_vec
