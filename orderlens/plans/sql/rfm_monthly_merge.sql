@@ -1,0 +1,2 @@
+-- uses: customer_totals
+SELECT * FROM customer_totals
