@@ -65,7 +65,11 @@ def seller_customers(wide: DataFrame) -> DataFrame:
 
 
 def _seller_clustered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    wide = load_wide(spark, data_dir)
+    return seller_clusters(load_wide(spark, data_dir))
+
+
+def seller_clusters(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(cluster table, seller-customer pairs with their cluster columns) from the wide table."""
     scores = rfm.rfm_scores(wide).checkpoint(eager=True)
     clusters = cluster_customers(scores)
     pairs = seller_customers(wide).join(clusters, "customer_id")
@@ -81,14 +85,13 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("cluster_label"))
 
 
-def cluster_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per seller and cluster: all customers in it, the seller's customers in it, their ratio.
+def funnel_rows(clusters: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Funnel rows from the cluster table and (seller, customer, cluster_label) pairs.
 
     The seller's count for every cluster name comes from one conditional
     aggregation per seller, so zero counts appear without pairing sellers with
     names.
     """
-    clusters, pairs = _seller_clustered(spark, data_dir)
     sizes = clusters.groupBy("cluster_label").agg(F.count(F.lit(1)).alias("all_customers"))
     total = clusters.select(F.count(F.lit(1))).scalar()
     names = list(CLUSTER_NAMES.values())
@@ -109,14 +112,25 @@ def cluster_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
                     safe_ratio(F.col("seller_customers"), F.col("_seller_total")).alias("seller_percent")))
 
 
-def cluster_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per seller, its customers per cluster name and their share (labels with customers only)."""
-    _, pairs = _seller_clustered(spark, data_dir)
+def share_rows(pairs: DataFrame) -> DataFrame:
+    """(seller_id, cluster_label, customers, share) for labels the seller has customers in."""
     counts = pairs.groupBy("seller_id", "cluster_label").agg(F.count(F.lit(1)).alias("customers"))
     return counts.withColumn(
         "share", F.col("customers") / F.sum("customers").over(Window.partitionBy("seller_id")))
 
 
+def cluster_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and cluster: all customers in it, the seller's customers in it, their ratio."""
+    clusters, pairs = _seller_clustered(spark, data_dir)
+    return funnel_rows(clusters, pairs)
+
+
+def cluster_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller, its customers per cluster name and their share (labels with customers only)."""
+    _, pairs = _seller_clustered(spark, data_dir)
+    return share_rows(pairs)
+
+
 def _by_segment(pairs: DataFrame) -> DataFrame:
     return pairs.select("seller_id", "customer_id", *MEASURES, "r_score", "f_score", "m_score",
                         "cluster", F.col("cluster_label").alias("segment"))
