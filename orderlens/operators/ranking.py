@@ -15,6 +15,8 @@ A window without ``partitionBy`` would move every row into one task.  Above
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,3 +89,67 @@ def equal_rank_scores(df: DataFrame, measures: dict[str, str], key: str, n: int,
             bucket = F.lit(buckets + 1) - bucket
         out = out.withColumn(score, bucket.cast("int")).drop(rank_col)
     return out
+
+
+def key_prefix_number(key: Column, width: int = 7) -> Column:
+    """A LONG that orders like the first ``width`` UTF-8 bytes of the key text."""
+    hexed = F.rpad(F.hex(F.substring(F.encode(key, "UTF-8"), 1, width)), 2 * width, "0")
+    return F.conv(hexed, 16, 10).cast("long")
+
+
+def approx_equal_rank_scores(df: DataFrame, measures: dict[str, str], key: str,
+                             reverse: tuple[str, ...] = (), buckets: int = 5,
+                             accuracy: int = 10000) -> DataFrame:
+    """Equal-rank bucket scores from approximate cut points, without a global sort.
+
+    For every measure and boundary k the exact rule puts the first
+    floor(1 + k (n - 1) / buckets) ranks (by value, then key) at or below k.  The
+    approximation takes the cut value from a quantile sketch, counts exactly how
+    many rows lie below and at it, and when the boundary falls inside that tie
+    group cuts the group again by an approximate quantile of the key's numeric
+    prefix.  Three aggregation passes, each returning a few numbers.
+    """
+    n = df.count()
+    fracs = [k / buckets for k in range(1, buckets)]
+    if n == 0:
+        return df.withColumns({s: F.lit(None).cast("int") for s in measures.values()})
+    cut_row = df.agg(*[F.percentile_approx(F.col(m).cast("double"), fracs, accuracy).alias(m)
+                       for m in measures]).first()
+    cuts = {m: [float(v) for v in cut_row[m]] for m in measures}
+    count_row = df.agg(*[F.count_if(F.col(m).cast("double") < F.lit(v)).alias(f"{m}_lt{k}")
+                         for m in measures for k, v in enumerate(cuts[m])],
+                       *[F.count_if(F.col(m).cast("double") == F.lit(v)).alias(f"{m}_eq{k}")
+                         for m in measures for k, v in enumerate(cuts[m])]).first()
+    prefix = key_prefix_number(F.col(key))
+    splits = {}
+    for m in measures:
+        for k, v in enumerate(cuts[m]):
+            below, ties = count_row[f"{m}_lt{k}"], count_row[f"{m}_eq{k}"]
+            keep = math.floor(1 + (k + 1) * (n - 1) / buckets)
+            if ties and below < keep < below + ties:
+                splits[(m, k)] = (keep - below) / ties
+    key_cuts = {}
+    if splits:
+        row = df.agg(*[F.percentile_approx(F.when(F.col(m).cast("double") == F.lit(cuts[m][k]), prefix),
+                                           frac, accuracy).alias(f"{m}_{k}")
+                       for (m, k), frac in splits.items()]).first()
+        key_cuts = {mk: int(row[f"{mk[0]}_{mk[1]}"]) for mk in splits}
+    out = df
+    for m, score in measures.items():
+        value = F.col(m).cast("double")
+        above = F.lit(0)
+        for k, v in enumerate(cuts[m]):
+            below, ties = count_row[f"{m}_lt{k}"], count_row[f"{m}_eq{k}"]
+            keep = math.floor(1 + (k + 1) * (n - 1) / buckets)
+            if (m, k) in key_cuts:
+                is_above = (value > v) | ((value == v) & (prefix > F.lit(key_cuts[(m, k)])))
+            elif ties and keep <= below:
+                is_above = value >= v
+            else:
+                is_above = value > v
+            above = above + is_above.cast("int")
+        bucket = above + 1
+        if score in reverse:
+            bucket = F.lit(buckets + 1) - bucket
+        out = out.withColumn(score, bucket.cast("int"))
+    return out

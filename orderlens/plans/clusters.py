@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import safe_ratio
-from ..operators import clustering, rfm
+from ..operators import clustering, ranking, rfm
 from ..operators.lookups import CLUSTER_NAMES, cluster_name, strategies_table
 from .base import load_wide
 
@@ -193,22 +193,9 @@ def kmeans_library(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RFM scores from approximate quintile cut points (one sketch pass per measure).
-
-    Each measure gets four cut values (approximate 20/40/60/80 % quantiles); a
-    value above k cuts scores k + 1 (recency reversed).  No global sort.
-    """
-    values = rfm.rfm_values(load_wide(spark, data_dir))
-    cuts = values.select(F.struct(*[
-        F.percentile_approx(F.col(m).cast("double"), [0.2, 0.4, 0.6, 0.8], 10000).alias(m)
-        for m in MEASURES])).scalar()
-
-    def bucket(m: str) -> F.Column:
-        value = F.col(m).cast("double")
-        above = sum((value > cuts[m][i]).cast("int") for i in range(4))
-        return above + 1
-
-    return values.select("customer_id", *MEASURES,
-                         (F.lit(6) - bucket("recency")).cast("int").alias("r_score"),
-                         bucket("frequency").cast("int").alias("f_score"),
-                         bucket("monetary").cast("int").alias("m_score"))
+    """RFM scores from approximate quintile cut points (sketch passes, no global sort)."""
+    values = rfm.rfm_values(load_wide(spark, data_dir)).checkpoint(eager=True)
+    scored = ranking.approx_equal_rank_scores(
+        values, {"recency": "r_score", "frequency": "f_score", "monetary": "m_score"},
+        "customer_id", reverse=("r_score",))
+    return scored.select("customer_id", *MEASURES, "r_score", "f_score", "m_score")
