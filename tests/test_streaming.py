@@ -14,22 +14,37 @@ from orderlens.streaming.keyed import KeyedTable
 from .compare import assert_same_rows, duck_for
 
 
-def _split_table(spark, sf_dir, name, out_dir, parts, repeats=False):
-    """Copy one table into ``parts`` files; with ``repeats`` the last file repeats rows of the first."""
-    df = read_table(spark, sf_dir, name).withColumn("_p", F.abs(F.hash(*read_table(spark, sf_dir, name).columns)) % parts)
-    folder = os.path.join(out_dir, f"{name}.parquet")
+PERIODS = ["2017-07-01", "2018-01-01"]
+
+
+def _period(ts):
+    return F.when(ts < PERIODS[0], 0).when(ts < PERIODS[1], 1).otherwise(2)
+
+
+def _write_parts(df, folder, parts):
     for p in range(parts):
-        chunk = df.where(F.col("_p") == p).drop("_p")
-        if repeats and p == parts - 1:
-            chunk = chunk.unionByName(df.where(F.col("_p") == 0).drop("_p").limit(5))
-        chunk.coalesce(1).write.mode("append").parquet(folder)
-    return folder
+        df.where(F.col("_p") == p).drop("_p").coalesce(1).write.mode("append").parquet(folder)
+
+
+def _split_by_time(spark, sf_dir, out_dir):
+    """Orders and lines in three files by purchase period (arrival roughly in event-time order).
+
+    Lines go with their order's period (lines of unknown orders first); the last
+    line file repeats a few lines of the first one.
+    """
+    orders = read_table(spark, sf_dir, "shop_orders")
+    orders_p = orders.withColumn("_p", _period(F.col("order_purchase_timestamp")))
+    _write_parts(orders_p, os.path.join(out_dir, "shop_orders.parquet"), 3)
+    lines = read_table(spark, sf_dir, "order_lines")
+    lines_p = (lines.join(orders_p.select("order_id", "_p"), "order_id", "left")
+               .withColumn("_p", F.coalesce(F.col("_p"), F.lit(0))))
+    repeats = lines_p.where(F.col("_p") == 0).limit(5).withColumn("_p", F.lit(2))
+    _write_parts(lines_p.unionByName(repeats), os.path.join(out_dir, "order_lines.parquet"), 3)
 
 
 @pytest.fixture()
 def split_dir(spark, sf_small, tmp_path):
-    _split_table(spark, sf_small, "order_lines", str(tmp_path), 3, repeats=True)
-    _split_table(spark, sf_small, "shop_orders", str(tmp_path), 3)
+    _split_by_time(spark, sf_small, str(tmp_path))
     for name in ("buyers", "shop_sellers", "catalog_products", "category_names", "zip_points"):
         read_table(spark, sf_small, name).write.parquet(os.path.join(str(tmp_path), f"{name}.parquet"))
     return str(tmp_path)
