@@ -17,3 +17,12 @@ def load_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return wide_order_items(typed_orders(t.shop_orders), t.buyers, t.order_lines, t.shop_sellers,
                             t.catalog_products, t.category_names, t.zip_points)
+
+
+def narrow(wide: DataFrame, *cols: str) -> DataFrame:
+    """The wide table's ``cols`` only, checkpointed once for jobs that read it many times.
+
+    Every later pass reads these few columns from the checkpoint instead of
+    joining the source tables again.
+    """
+    return wide.select(*cols).checkpoint(eager=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import safe_ratio
 from ..operators import clustering, ranking, rfm
 from ..operators.lookups import CLUSTER_NAMES, cluster_name, strategies_table
-from .base import load_wide
+from .base import load_wide, narrow
 
 MEASURES = ["recency", "frequency", "monetary"]
 SCALED = ["z_recency", "z_frequency", "z_monetary"]
@@ -70,6 +70,7 @@ def _seller_clustered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def seller_clusters(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(cluster table, seller-customer pairs with their cluster columns) from the wide table."""
+    wide = narrow(wide, "customer_id", "order_id", "order_purchase_timestamp", "price", "seller_id")
     scores = rfm.rfm_scores(wide).checkpoint(eager=True)
     clusters = cluster_customers(scores)
     pairs = seller_customers(wide).join(clusters, "customer_id")

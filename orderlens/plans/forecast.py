@@ -15,7 +15,8 @@ KEY = ["seller_id", "category", "month"]
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.monthly_series(load_wide(spark, data_dir))
+    """The lagged monthly series, checkpointed: totals, scaling and reports all read it."""
+    return series.monthly_series(load_wide(spark, data_dir)).checkpoint(eager=True)
 
 
 def monthly_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import landscape, text
 from ..operators.clustering import apply_scaler, fit_standard_scaler
 from ..sources.tables import Tables
-from .base import load_wide
+from .base import load_wide, narrow
 from .catalog import category_sales, seller_sales
 
 CATEGORY = "product_category_name_english"
@@ -63,7 +63,7 @@ def category_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: term weights of its category text plus standardised mean price and freight."""
-    wide = load_wide(spark, data_dir)
+    wide = narrow(load_wide(spark, data_dir), *SPACE_COLUMNS)
     _, idf, params = category_space(wide)
     return seller_space(wide, idf, params)
 
@@ -75,7 +75,11 @@ def seller_category_text(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.array_join(F.array_sort(F.collect_set(CATEGORY)), " ").alias("text")))
 
 
+SPACE_COLUMNS = ("seller_id", CATEGORY, "price", "freight_value")
+
+
 def similarities(wide: DataFrame) -> DataFrame:
+    """Category-category and seller-category cosine rows (``wide`` needs SPACE_COLUMNS)."""
     cat_vec, idf, params = category_space(wide)
     cat_vec = cat_vec.checkpoint(eager=True)
     sel_vec = seller_space(wide, idf, params)
@@ -90,11 +94,12 @@ def similarities(wide: DataFrame) -> DataFrame:
 
 def category_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity and dissimilarity of category pairs and of seller-category pairs."""
-    return similarities(load_wide(spark, data_dir))
+    return similarities(narrow(load_wide(spark, data_dir), *SPACE_COLUMNS))
 
 
 def landscape_points(wide: DataFrame) -> DataFrame:
     """kind ('category' | 'seller'), id, x, y, z = ln(1 + sales)."""
+    wide = narrow(wide, *SPACE_COLUMNS)
     sims = similarities(wide).checkpoint(eager=True)
     cat = sims.where(F.col("left_kind") == "category").select(
         F.col("left_id").alias("category"), F.col("right_category").alias("other"), "dissimilarity")

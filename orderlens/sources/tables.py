@@ -23,7 +23,15 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The stored table in its declared column order and types."""
+    """The stored table read with its declared schema (no footer-based inference).
+
+    Use :func:`read_checked` to read with the stored types and cast instead.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stored table in its declared column order, cast from its stored types."""
     raw = read_raw(spark, data_dir, name)
     schema = SCHEMAS[name]
     present = {f.name: f.dataType for f in raw.schema.fields}
