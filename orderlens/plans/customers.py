@@ -17,7 +17,7 @@ def orders_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_typed_orders(spark, data_dir)
 
 
-def orders_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """(order_id, column, text) of every order date text that cannot be read."""
     return unreadable_dates(Tables(spark, data_dir).shop_orders)
 
