@@ -57,15 +57,20 @@ def wide_order_items(orders: DataFrame, buyers: DataFrame, lines: DataFrame, sel
     lines of unknown orders are dropped (the order side drives the left join).
     """
     centroids = zip_centroids(zip_points)
-    english = product_english_names(products, category_names).select(
-        "product_id", "product_category_name_english")
-    line_side = (lines.distinct()
+    # Hash-partitioned by order_id first: the exact-repeat removal (keys = all
+    # columns) and the final join on order_id share this one shuffle of the
+    # lines; the dimension joins in between are broadcast when the planner finds
+    # them small, which keeps that partitioning.
+    line_side = (lines.repartition("order_id").distinct()
                  .join(sellers, "seller_id", "left")
-                 .join(english, "product_id", "left")
+                 .join(products.select("product_id", "product_category_name"), "product_id", "left")
+                 .join(category_names.select("product_category_name", "product_category_name_english"),
+                       "product_category_name", "left")
+                 .drop("product_category_name")
                  .join(_points(centroids, "seller_zip_code_prefix", "seller_lat", "seller_lng"),
                        "seller_zip_code_prefix", "left"))
     order_side = (orders
-                  .join(buyers.distinct(), "customer_id", "left")
+                  .join(buyers.repartition("customer_id").distinct(), "customer_id", "left")
                   .join(_points(centroids, "customer_zip_code_prefix", "customer_lat",
                                 "customer_lng"),
                         "customer_zip_code_prefix", "left"))
