@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import elapsed_days, rule_segment
 from .ranking import WINDOW_ROW_LIMIT, equal_rank_scores
+from ..session import checkpointed
 
 
 def snapshot_instant(wide: DataFrame):
@@ -38,7 +39,7 @@ def rfm_scores(wide: DataFrame, key: str = "customer_id",
     The per-customer table is checkpointed once: it feeds three global ranks and
     its row count picks the ranking method.
     """
-    values = rfm_values(wide, key).checkpoint(eager=True)
+    values = checkpointed(rfm_values(wide, key))
     n = values.count()
     scored = equal_rank_scores(values, {"recency": "r_score", "frequency": "f_score",
                                         "monetary": "m_score"},

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.denorm import wide_order_items
 from ..sources.orders import typed_orders
 from ..sources.tables import Tables
+from ..session import checkpointed
 
 
 def load_typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,4 +26,4 @@ def narrow(wide: DataFrame, *cols: str) -> DataFrame:
     Every later pass reads these few columns from the checkpoint instead of
     joining the source tables again.
     """
-    return wide.select(*cols).checkpoint(eager=True)
+    return checkpointed(wide.select(*cols))

@@ -11,6 +11,7 @@ from ..functions.columns import safe_ratio
 from ..operators import clustering, ranking, rfm
 from ..operators.lookups import CLUSTER_NAMES, cluster_name, strategies_table
 from .base import load_wide, narrow
+from ..session import checkpointed
 
 MEASURES = ["recency", "frequency", "monetary"]
 SCALED = ["z_recency", "z_frequency", "z_monetary"]
@@ -49,7 +50,7 @@ def clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The score table is checkpointed: every k-means round reads it.
     """
-    scores = rfm.rfm_scores(load_wide(spark, data_dir)).checkpoint(eager=True)
+    scores = checkpointed(rfm.rfm_scores(load_wide(spark, data_dir)))
     return cluster_customers(scores)
 
 
@@ -71,7 +72,7 @@ def _seller_clustered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 def seller_clusters(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(cluster table, seller-customer pairs with their cluster columns) from the wide table."""
     wide = narrow(wide, "customer_id", "order_id", "order_purchase_timestamp", "price", "seller_id")
-    scores = rfm.rfm_scores(wide).checkpoint(eager=True)
+    scores = checkpointed(rfm.rfm_scores(wide))
     clusters = cluster_customers(scores)
     pairs = seller_customers(wide).join(clusters, "customer_id")
     return clusters, pairs
@@ -185,7 +186,7 @@ def publish_customer_records(spark: SparkSession, data_dir: str, path: str) -> N
 
 def kmeans_library(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five clusters from Spark ML's k-means (k-means|| start, seed 42) on the same features."""
-    scores = rfm.rfm_scores(load_wide(spark, data_dir)).checkpoint(eager=True)
+    scores = checkpointed(rfm.rfm_scores(load_wide(spark, data_dir)))
     scaled = scaled_customers(scores)
     vectors = VectorAssembler(inputCols=SCALED, outputCol="features").transform(scaled)
     model = KMeans(k=5, seed=42, maxIter=300, tol=1e-4, featuresCol="features",
@@ -195,7 +196,7 @@ def kmeans_library(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores from approximate quintile cut points (sketch passes, no global sort)."""
-    values = rfm.rfm_values(load_wide(spark, data_dir)).checkpoint(eager=True)
+    values = checkpointed(rfm.rfm_values(load_wide(spark, data_dir)))
     scored = ranking.approx_equal_rank_scores(
         values, {"recency": "r_score", "frequency": "f_score", "monetary": "m_score"},
         "customer_id", reverse=("r_score",))

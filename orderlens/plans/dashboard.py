@@ -19,6 +19,7 @@ from .base import load_wide
 from .catalog import customer_routes, seller_login_lookup, seller_points
 from .clusters import funnel_rows, seller_clusters, share_rows
 from .landscape import landscape_points
+from ..session import checkpointed
 
 COLUMNS = ["seller_id", "panel", "label", "metric", "value", "text"]
 
@@ -64,5 +65,5 @@ def dashboard_rows(spark: SparkSession, data_dir: str, wide: DataFrame) -> DataF
 
 def seller_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dashboard panels of every seller a login resolves to, in one tidy table."""
-    wide = load_wide(spark, data_dir).checkpoint(eager=True)
+    wide = checkpointed(load_wide(spark, data_dir))
     return dashboard_rows(spark, data_dir, wide)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from ..functions.columns import format_money, format_percent
 from ..operators import forecast, series
 from .base import load_wide
+from ..session import checkpointed
 
 KEY = ["seller_id", "category", "month"]
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lagged monthly series, checkpointed: totals, scaling and reports all read it."""
-    return series.monthly_series(load_wide(spark, data_dir)).checkpoint(eager=True)
+    return checkpointed(series.monthly_series(load_wide(spark, data_dir)))
 
 
 def monthly_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def sales_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with is_test, checkpointed: every learner reads the same rows."""
-    return series.train_test_split(_features(spark, data_dir)).checkpoint(eager=True)
+    return checkpointed(series.train_test_split(_features(spark, data_dir)))
 
 
 def sales_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

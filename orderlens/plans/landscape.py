@@ -10,6 +10,7 @@ from ..operators.clustering import apply_scaler, fit_standard_scaler
 from ..sources.tables import Tables
 from .base import load_wide, narrow
 from .catalog import category_sales, seller_sales
+from ..session import checkpointed
 
 CATEGORY = "product_category_name_english"
 PRICE_FEATURES = {"price": "mean_price", "freight": "mean_freight"}
@@ -81,7 +82,7 @@ SPACE_COLUMNS = ("seller_id", CATEGORY, "price", "freight_value")
 def similarities(wide: DataFrame) -> DataFrame:
     """Category-category and seller-category cosine rows (``wide`` needs SPACE_COLUMNS)."""
     cat_vec, idf, params = category_space(wide)
-    cat_vec = cat_vec.checkpoint(eager=True)
+    cat_vec = checkpointed(cat_vec)
     sel_vec = seller_space(wide, idf, params)
     cc = (landscape.cosine_pairs(cat_vec, "category", cat_vec.withColumnRenamed("category", "c2"), "c2")
           .select(F.lit("category").alias("left_kind"), F.col("category").alias("left_id"),
@@ -100,7 +101,7 @@ def category_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def landscape_points(wide: DataFrame) -> DataFrame:
     """kind ('category' | 'seller'), id, x, y, z = ln(1 + sales)."""
     wide = narrow(wide, *SPACE_COLUMNS)
-    sims = similarities(wide).checkpoint(eager=True)
+    sims = checkpointed(similarities(wide))
     cat = sims.where(F.col("left_kind") == "category").select(
         F.col("left_id").alias("category"), F.col("right_category").alias("other"), "dissimilarity")
     layout = landscape.smacof_layout(cat, "category", "other")
@@ -123,7 +124,7 @@ def category_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landscape_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Height surface on a 100 x 100 grid over the landscape (inverse-distance weighting)."""
-    points = landscape_points(load_wide(spark, data_dir)).checkpoint(eager=True)
+    points = checkpointed(landscape_points(load_wide(spark, data_dir)))
     return landscape.surface(points)
 
 

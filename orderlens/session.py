@@ -68,3 +68,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if "://" not in base:
         os.makedirs(base, exist_ok=True)
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder and read back (lineage cut, survives executor loss)."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

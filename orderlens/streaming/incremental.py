@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.denorm import product_english_names
 from ..plans.base import load_wide
-from ..session import scratch_path
+from ..session import checkpointed, scratch_path
 from ..sources.orders import typed_orders, unreadable_dates
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import Tables
@@ -294,7 +294,7 @@ def rfm_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer purchase table built by merging the purchase months in ascending order."""
     wide = load_wide(spark, data_dir).select(
         "customer_id", "order_id", "order_purchase_timestamp", "price", "order_purchase_year_month")
-    wide = wide.checkpoint(eager=True)
+    wide = checkpointed(wide)
     months = [r[0] for r in wide.select("order_purchase_year_month").distinct()
               .orderBy("order_purchase_year_month").collect()]
     merge = MonthlyCustomerMerge(scratch_path(spark, "rfm-monthly"))
