@@ -33,8 +33,16 @@ def null_if_token(col: Column, tokens: list[str] = MISSING_VALUE_TOKENS) -> Colu
 
 
 def parse_timestamp(col: Column) -> Column:
-    """Text ``yyyy-MM-dd HH:mm:ss`` with a valid calendar date -> TIMESTAMP_NTZ, else null."""
-    parsed = F.try_to_timestamp(col, F.lit(DATE_PATTERN)).cast("timestamp_ntz")
+    """Text ``yyyy-MM-dd HH:mm:ss`` with a valid calendar date -> TIMESTAMP_NTZ, else null.
+
+    Built from the text's fields without a time zone, so no session zone (and no
+    daylight-saving gap) can shift the value.
+    """
+    def part(start: int, length: int) -> Column:
+        return F.substring(col, start, length).cast("int")
+
+    parsed = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                      part(18, 2))
     return F.when(col.rlike(DATE_REGEX), parsed)
 
 

@@ -7,7 +7,8 @@ once over everything available (``availableNow``) in fresh folders below the
 shared work folder and returns the resulting table.
 
 Event-time columns are TIMESTAMP_NTZ in the tables; watermarks need TIMESTAMP,
-so they are cast (exact under the UTC session time zone).
+so the wall-clock value is read as UTC (one-day windows are then calendar days of
+the stored dates, whatever the session time zone).
 """
 
 from __future__ import annotations
@@ -30,7 +31,10 @@ REVIEW_LATENESS = "60 days"
 
 
 def _event_time(col: str) -> F.Column:
-    return F.col(col).cast("timestamp")
+    """The wall-clock value read as UTC: an instant for watermarks, whatever the session zone."""
+    c = F.col(col)
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                            F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
 
 
 def _available_now(query_writer, checkpoint: str) -> StreamingQuery:
@@ -135,9 +139,10 @@ def start_review_scores_daily(spark: SparkSession, data_dir: str, table_path: st
     reviews = table_stream(spark, data_dir, "order_reviews", max_files_per_trigger)
     counts = (reviews.withColumn("_et", _event_time("review_creation_date"))
               .withWatermark("_et", REVIEW_LATENESS)
-              .groupBy(F.window("_et", "1 day"), "review_score")
+              .groupBy(F.window("_et", "1 day"), F.to_date("review_creation_date").alias("day"),
+                       "review_score")
               .agg(F.count(F.lit(1)).alias("reviews"))
-              .select(F.to_date(F.col("window.start")).alias("day"), "review_score", "reviews"))
+              .select("day", "review_score", "reviews"))
     table = KeyedTable(table_path, ["day", "review_score"])
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: table.write_batch(batch, batch_id))

@@ -83,3 +83,14 @@ def test_money_and_percent_round_half_away(spark):
     df = spark.createDataFrame([(2.675, 0.12345), (1234.5, 0.0005)], "v double, s double")
     got = df.select(format_money(F.col("v")).alias("m"), format_percent(F.col("s")).alias("p")).collect()
     assert [(r.m, r.p) for r in got] == [("2.68", "12.3"), ("1234.50", "0.1")]
+
+
+def test_parse_timestamp_ignores_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        # Midnight-to-one on this date does not exist in that zone (daylight-saving start).
+        df = spark.createDataFrame([("2017-10-15 00:30:00",)], "s string")
+        assert df.select(parse_timestamp(F.col("s")).alias("t")).first().t == dt.datetime(2017, 10, 15, 0, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
