@@ -1,10 +1,11 @@
 """Reference SQL of the jobs, for checking them with an independent engine.
 
-Each ``<job>.sql`` file beside this module states in plain SQL (DuckDB dialect,
-tables as views under their stored names) what the job of the same name
-returns.  Files may start with ``-- uses: <fragment>`` lines; the named
-fragments (``_<fragment>.sql``, a list of common table expressions) are put in
-front, so the typed orders and the wide table are written once.
+Each ``<job>.sql`` file beside a job's module (``orderlens/plans`` or
+``orderlens/streaming``) states in plain SQL (DuckDB dialect, tables as views
+under their stored names) what the job of the same name returns.  Files may
+start with ``-- uses: <fragment>`` lines; the named fragments
+(``_<fragment>.sql`` in ``orderlens/plans``, lists of common table expressions)
+are put in front, so the typed orders and the wide table are written once.
 """
 
 from __future__ import annotations
@@ -12,12 +13,17 @@ from __future__ import annotations
 import os
 import re
 
-SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+PLANS_DIR = os.path.dirname(__file__)
+SQL_DIRS = [PLANS_DIR, os.path.join(os.path.dirname(PLANS_DIR), "streaming")]
 
 
 def _read(name: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
+    for folder in SQL_DIRS:
+        path = os.path.join(folder, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path, encoding="utf-8") as fh:
+                return fh.read()
+    raise FileNotFoundError(f"{name}.sql")
 
 
 def reference_sql(job: str) -> str:
@@ -49,4 +55,5 @@ def _expand(names: list[str]) -> list[str]:
 
 
 def jobs_with_reference_sql() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and not f.startswith("_"))
+    return sorted(f[:-4] for folder in SQL_DIRS for f in os.listdir(folder)
+                  if f.endswith(".sql") and not f.startswith("_"))
