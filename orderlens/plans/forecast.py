@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -70,9 +71,15 @@ def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_predictions(split: DataFrame, trees: int = forecast.TREES) -> DataFrame:
-    preds = [forecast.fit_predict(split, kind, trees)
-             .select(*KEY, "monthly_sales", F.col("prediction").alias(f"pred_{kind}"))
-             for kind in forecast.KINDS]
+    """The four learners' test predictions side by side, with their mean.
+
+    The learners are independent; their fits (each many small Spark jobs) are
+    submitted from separate threads so that Spark runs them side by side.
+    """
+    with ThreadPoolExecutor(max_workers=len(forecast.KINDS)) as pool:
+        fitted = list(pool.map(lambda kind: forecast.fit_predict(split, kind, trees), forecast.KINDS))
+    preds = [df.select(*KEY, "monthly_sales", F.col("prediction").alias(f"pred_{kind}"))
+             for kind, df in zip(forecast.KINDS, fitted)]
     joined = reduce(lambda a, b: a.join(b.drop("monthly_sales"), KEY), preds)
     mean = sum(F.col(f"pred_{k}") for k in forecast.KINDS) / len(forecast.KINDS)
     return joined.withColumn("ensemble", mean)
