@@ -14,6 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .joins import drop_key_repeats
+
+
+LINE_KEY = ["order_id", "order_item_id"]
 
 WIDE_COLUMNS = [
     "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
@@ -53,15 +57,19 @@ def wide_order_items(orders: DataFrame, buyers: DataFrame, lines: DataFrame, sel
                      zip_points: DataFrame) -> DataFrame:
     """One row per (order, distinct line); an order without lines keeps one row.
 
-    ``orders`` are typed orders.  Exact repeated buyer and line rows count once;
-    lines of unknown orders are dropped (the order side drives the left join).
+    ``orders`` are typed orders.  Exact repeated buyer and line rows count once
+    (repeats share their key: a line's (order_id, order_item_id), a buyer's
+    customer_id); lines of unknown orders are dropped (the order side drives the
+    left join).
     """
     centroids = zip_centroids(zip_points)
-    # Hash-partitioned by order_id first: the exact-repeat removal (keys = all
-    # columns) and the final join on order_id share this one shuffle of the
-    # lines; the dimension joins in between are broadcast when the planner finds
-    # them small, which keeps that partitioning.
-    line_side = (lines.repartition("order_id").distinct()
+    # Lines equal in (order_id, order_item_id) are exact copies, and so are
+    # buyers equal in customer_id: removing repeats by those keys keeps the same
+    # rows while letting the scan read only the columns a job uses.  Lines are
+    # hash-partitioned by order_id first, so the repeat removal and the final
+    # join on order_id share one shuffle; the dimension joins in between are
+    # broadcast when the planner finds them small, which keeps that partitioning.
+    line_side = (drop_key_repeats(lines.repartition("order_id"), LINE_KEY)
                  .join(sellers, "seller_id", "left")
                  .join(products.select("product_id", "product_category_name"), "product_id", "left")
                  .join(category_names.select("product_category_name", "product_category_name_english"),
@@ -70,7 +78,7 @@ def wide_order_items(orders: DataFrame, buyers: DataFrame, lines: DataFrame, sel
                  .join(_points(centroids, "seller_zip_code_prefix", "seller_lat", "seller_lng"),
                        "seller_zip_code_prefix", "left"))
     order_side = (orders
-                  .join(buyers.repartition("customer_id").distinct(), "customer_id", "left")
+                  .join(drop_key_repeats(buyers, ["customer_id"]), "customer_id", "left")
                   .join(_points(centroids, "customer_zip_code_prefix", "customer_lat",
                                 "customer_lng"),
                         "customer_zip_code_prefix", "left"))

@@ -15,13 +15,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .base import load_wide
+from .base import load_wide, narrow
 from .catalog import customer_routes, seller_login_lookup, seller_points
 from .clusters import funnel_rows, seller_clusters, share_rows
 from .landscape import landscape_points
-from ..session import checkpointed
 
 COLUMNS = ["seller_id", "panel", "label", "metric", "value", "text"]
+# Columns of the wide table the panels read (checkpointed once, read by every panel).
+DASHBOARD_COLUMNS = ("order_id", "order_item_id", "customer_id", "order_purchase_timestamp", "seller_id",
+                     "price", "freight_value", "product_category_name_english", "seller_lat", "seller_lng",
+                     "customer_lat", "customer_lng")
 
 
 def _metrics(df: DataFrame, panel: str, label: F.Column, metrics: list[str]) -> DataFrame:
@@ -65,5 +68,5 @@ def dashboard_rows(spark: SparkSession, data_dir: str, wide: DataFrame) -> DataF
 
 def seller_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dashboard panels of every seller a login resolves to, in one tidy table."""
-    wide = checkpointed(load_wide(spark, data_dir))
+    wide = narrow(load_wide(spark, data_dir), *DASHBOARD_COLUMNS)
     return dashboard_rows(spark, data_dir, wide)

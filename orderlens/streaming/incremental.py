@@ -15,7 +15,6 @@ contributions; redoing a month replaces that month's contribution.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.denorm import product_english_names
+from ..operators.joins import drop_key_repeats
 from ..plans.base import load_wide
 from ..session import checkpointed, scratch_path
 from ..sources.orders import typed_orders, unreadable_dates
@@ -32,6 +32,8 @@ from .keyed import BATCH, KeyedTable
 from .sources import table_stream
 
 LINE_COLUMNS = [f.name for f in SCHEMAS["order_lines"].fields]
+# Repeated lines are exact copies sharing this key.
+LINE_KEY = ["order_id", "order_item_id"]
 ORDER_COLUMNS = [f.name for f in SCHEMAS["shop_orders"].fields]
 LATENESS_DAYS = 90
 FINAL_BATCH = 2 ** 31 - 1
@@ -119,8 +121,9 @@ def start_rfm_upsert(spark: SparkSession, data_dir: str, base: str,
                                     .join(orders_all, "order_id").select("customer_id"))
                        .where(F.col("customer_id").isNotNull()).distinct())
             their_orders = orders_all.join(touched, "customer_id", "left_semi")
-            their_lines = (_read(spark, staging.lines.path, upto=batch_id).select(*LINE_COLUMNS)
-                           .distinct().join(their_orders.select("order_id"), "order_id", "left_semi"))
+            their_lines = (drop_key_repeats(_read(spark, staging.lines.path, upto=batch_id)
+                                            .select(*LINE_COLUMNS), LINE_KEY)
+                           .join(their_orders.select("order_id"), "order_id", "left_semi"))
             customers.write_batch(customer_totals(their_orders, their_lines), batch_id)
         finally:
             batch.unpersist()
@@ -195,11 +198,10 @@ class WideStream:
             typed, lines = self.staging.stage(batch, batch_id)
             orders_all = _read(self.spark, self.staging.orders.path, upto=batch_id)
             earlier = _read(self.spark, self.staging.lines.path, before=batch_id)
-            earlier = (earlier.select(*LINE_COLUMNS).distinct() if earlier is not None
+            earlier = (drop_key_repeats(earlier.select(*LINE_COLUMNS), LINE_KEY) if earlier is not None
                        else _empty(self.spark, SCHEMAS["order_lines"]))
-            same = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}"))
-                                               for c in LINE_COLUMNS])
-            new_lines = lines.distinct().alias("n").join(earlier.alias("e"), same, "left_anti")
+            new_lines = (drop_key_repeats(lines, LINE_KEY)
+                         .join(earlier.select(*LINE_KEY), LINE_KEY, "left_anti"))
             emptied = _read(self.spark, self.emptied.path, before=batch_id)
             if emptied is not None:
                 new_lines = new_lines.join(emptied.select("order_id"), "order_id", "left_anti")

@@ -26,6 +26,7 @@ from .keyed import KeyedTable
 from .sources import table_stream
 
 LINE_COLUMNS = [f.name for f in SCHEMAS["order_lines"].fields]
+LINE_KEY = ["order_id", "order_item_id"]
 LINE_LATENESS = "90 days"
 REVIEW_LATENESS = "60 days"
 
@@ -48,11 +49,13 @@ def start_dedupe_order_lines(spark: SparkSession, data_dir: str, out_path: str,
                              checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each distinct whole line once to ``out_path`` (Parquet).
 
-    The deduplication state holds every line seen (kept in the state store
-    across restarts), so a repeat is dropped whichever batch it arrives in.
+    The deduplication state holds the key of every line seen (kept in the state
+    store across restarts), so a repeat is dropped whichever batch it arrives in.
+    Repeated lines are exact copies sharing (order_id, order_item_id), so the key
+    is all the state needs.
     """
     lines = table_stream(spark, data_dir, "order_lines", max_files_per_trigger)
-    writer = lines.dropDuplicates(LINE_COLUMNS).writeStream.format("parquet").option("path", out_path)
+    writer = lines.dropDuplicates(LINE_KEY).writeStream.format("parquet").option("path", out_path)
     return _available_now(writer.outputMode("append"), checkpoint)
 
 
@@ -70,7 +73,7 @@ def start_seller_sales_totals(spark: SparkSession, data_dir: str, table_path: st
                               checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running sales and distinct-line count per seller, upserted per micro-batch."""
     lines = table_stream(spark, data_dir, "order_lines", max_files_per_trigger)
-    totals = (lines.dropDuplicates(LINE_COLUMNS).groupBy("seller_id")
+    totals = (lines.dropDuplicates(LINE_KEY).groupBy("seller_id")
               .agg(F.sum("price").cast("decimal(18,2)").alias("sales"),
                    F.count(F.lit(1)).alias("lines")))
     table = KeyedTable(table_path, ["seller_id"])
@@ -108,7 +111,7 @@ def start_monthly_sales(spark: SparkSession, data_dir: str, table_path: str, che
                     & F.col("price").isNotNull())
              .withColumn("_et", _event_time("order_purchase_timestamp"))
              .withWatermark("_et", LINE_LATENESS)
-             .dropDuplicates(LINE_COLUMNS + ["_et"])
+             .dropDuplicates(LINE_KEY + ["_et"])
              .groupBy("seller_id", "category",
                       F.to_date(F.date_trunc("month", "order_purchase_timestamp")).alias("month"))
              .agg(F.sum("price").cast("double").alias("monthly_sales"),
