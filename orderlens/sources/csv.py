@@ -4,7 +4,9 @@ The exports quote fields with ``"`` (doubled inside a field), may hold line
 breaks inside quoted fields, may start with a UTF-8 byte-order mark and may end
 lines with CRLF.  The reader runs in multi-line mode with the declared schema;
 the header line is skipped (not used for names), so a byte-order mark before it
-does no harm.  Timestamps use ``yyyy-MM-dd HH:mm:ss``.
+does no harm.  Timestamps use ``yyyy-MM-dd HH:mm:ss``.  In a file whose rows end
+with CRLF, Spark's CSV parser reads a CRLF inside a quoted field as a single
+LF: the line break is kept, its spelling is not.
 """
 
 from __future__ import annotations
