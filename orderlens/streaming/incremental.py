@@ -163,7 +163,15 @@ def _empty_order_rows(orders: DataFrame) -> DataFrame:
 
 
 class WideStream:
-    """Folders and per-batch logic of the streaming wide table."""
+    """Folders and per-batch logic of the streaming wide table.
+
+    Orders still without lines are kept as a small snapshot per micro-batch
+    (``open_orders``): each batch starts from the previous snapshot, adds its
+    orders, removes orders that now have lines, and emits (as rows without line
+    columns) those whose purchase time fell behind the lateness horizon.  The
+    newest purchase time seen is carried the same way (``progress``), so no
+    batch re-reads the whole order history for either.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, base: str):
         self.spark = spark
@@ -171,6 +179,8 @@ class WideStream:
         self.base = base
         self.staging = _Staging(f"{base}/staging")
         self.emptied = KeyedTable(f"{base}/orders_without_lines", ["order_id"])
+        self.open = KeyedTable(f"{base}/open_orders", ["order_id"])
+        self.progress = KeyedTable(f"{base}/progress", [])
         self.table_path = f"{base}/table"
         t = Tables(spark, data_dir)
         self.english = product_english_names(t.catalog_products, t.category_names).select(
@@ -181,16 +191,13 @@ class WideStream:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("order_purchase_year_month", BATCH).parquet(self.table_path))
 
-    def _pending_empty(self, batch_id: int, cutoff: F.Column | None) -> DataFrame:
-        orders = _read(self.spark, self.staging.orders.path, upto=batch_id)
-        lines = _read(self.spark, self.staging.lines.path, upto=batch_id).select("order_id")
-        pending = orders.join(lines, "order_id", "left_anti")
-        before = _read(self.spark, self.emptied.path, before=batch_id)
-        if before is not None:
-            pending = pending.join(before.select("order_id"), "order_id", "left_anti")
-        if cutoff is not None:
-            pending = pending.where(F.col("order_purchase_timestamp") < cutoff)
-        return pending
+    def _previous(self, table: KeyedTable, batch_id: int) -> DataFrame | None:
+        """The rows of the latest batch partition before ``batch_id`` (a snapshot)."""
+        if not table.exists():
+            return None
+        df = self.spark.read.parquet(table.path).where(F.col(BATCH) < batch_id)
+        last = df.agg(F.max(BATCH)).first()[0]
+        return None if last is None else df.where(F.col(BATCH) == last).drop(BATCH)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -207,21 +214,45 @@ class WideStream:
                 new_lines = new_lines.join(emptied.select("order_id"), "order_id", "left_anti")
             rows = (_wide_rows(orders_all, new_lines, self.english)
                     .unionByName(_wide_rows(typed, earlier, self.english)))
-            newest = orders_all.select(F.max("order_purchase_timestamp")).scalar()
-            cutoff = newest - F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")
-            empty = self._pending_empty(batch_id, cutoff).persist()
+
+            previous = self._previous(self.progress, batch_id)
+            newest = [typed.agg(F.max("order_purchase_timestamp")).first()[0]]
+            if previous is not None:
+                newest.append(previous.first()["newest"])
+            newest = max((v for v in newest if v is not None), default=None)
+            self.progress.write_batch(
+                self.spark.createDataFrame([(newest,)], "newest timestamp_ntz"), batch_id)
+
+            with_lines = (lines.select("order_id")
+                          .unionByName(earlier.select("order_id")
+                                       .join(typed.select("order_id"), "order_id", "left_semi"))
+                          .distinct())
+            open_before = self._previous(self.open, batch_id)
+            arriving = typed.select("order_id", "customer_id", "order_purchase_timestamp")
+            candidates = arriving if open_before is None else open_before.unionByName(arriving)
+            still_open = candidates.join(with_lines, "order_id", "left_anti").persist()
+            if newest is None:
+                empty = still_open.limit(0)
+            else:
+                cutoff = F.lit(newest) - F.expr(f"INTERVAL {LATENESS_DAYS} DAYS")
+                empty = still_open.where(F.col("order_purchase_timestamp") < cutoff)
+            self.open.write_batch(still_open.join(empty.select("order_id"), "order_id", "left_anti"),
+                                  batch_id)
             self.emptied.write_batch(empty.select("order_id"), batch_id)
             self._write(rows.unionByName(_empty_order_rows(empty)), batch_id)
-            empty.unpersist()
+            still_open.unpersist()
         finally:
             batch.unpersist()
 
     def finish(self) -> None:
         """End of input: orders still without lines can get none any more; emit them."""
-        empty = self._pending_empty(FINAL_BATCH, None).persist()
-        self.emptied.write_batch(empty.select("order_id"), FINAL_BATCH)
-        self._write(_empty_order_rows(empty), FINAL_BATCH)
-        empty.unpersist()
+        remaining = self._previous(self.open, FINAL_BATCH)
+        if remaining is None:
+            return
+        remaining = remaining.persist()
+        self.emptied.write_batch(remaining.select("order_id"), FINAL_BATCH)
+        self._write(_empty_order_rows(remaining), FINAL_BATCH)
+        remaining.unpersist()
 
     def table(self) -> DataFrame:
         table = self.spark.read.parquet(self.table_path)
