@@ -69,8 +69,14 @@ def _seller_clustered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return seller_clusters(load_wide(spark, data_dir))
 
 
-def seller_clusters(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cluster table, seller-customer pairs with their cluster columns) from the wide table."""
+def seller_clusters(wide: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(cluster table, seller-customer pairs with their cluster columns) from the wide table.
+
+    ``stored`` is a cluster table written by :func:`publish_customer_clusters`;
+    with it the clustering is not run again.
+    """
+    if stored is not None:
+        return stored, seller_customers(wide).join(stored, "customer_id")
     wide = narrow(wide, "customer_id", "order_id", "order_purchase_timestamp", "price", "seller_id")
     scores = checkpointed(rfm.rfm_scores(wide))
     clusters = cluster_customers(scores)
@@ -78,6 +84,19 @@ def seller_clusters(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clusters, pairs
 
 
+def publish_customer_clusters(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the full cluster table (RFM values, scores, standardised values, cluster, name) for reuse."""
+    clustered(spark, data_dir).write.mode("overwrite").parquet(path)
+
+
+def seller_views_from_stored(spark: SparkSession, data_dir: str, clusters_path: str) -> dict[str, DataFrame]:
+    """Funnel, shares and seller customers computed from a stored cluster table."""
+    stored = spark.read.parquet(clusters_path)
+    clusters, pairs = seller_clusters(load_wide(spark, data_dir), stored)
+    return {"cluster_funnel": funnel_rows(clusters, pairs), "cluster_share": share_rows(pairs),
+            "customers_by_segment": _by_segment(pairs)}
+
+
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and percent of all customers per cluster name."""
     clusters = customer_clusters(spark, data_dir)

@@ -61,3 +61,12 @@ def test_segment_partitioned_outputs(spark, sf_small, tmp_path):
     with open(parts[0], encoding="utf-8") as fh:
         record = json.loads(fh.readline())
     assert {"customer_id", "Recency", "Segment"} <= set(record)
+
+
+def test_seller_views_reuse_stored_clusters(spark, sf_small, tmp_path):
+    path = str(tmp_path / "clusters")
+    clusters.publish_customer_clusters(spark, sf_small, path)
+    views = clusters.seller_views_from_stored(spark, sf_small, path)
+    fresh = clusters.cluster_funnel(spark, sf_small)
+    assert views["cluster_funnel"].exceptAll(fresh).isEmpty() and fresh.exceptAll(views["cluster_funnel"]).isEmpty()
+    assert views["customers_by_segment"].count() == clusters.customers_by_segment(spark, sf_small).count()
