@@ -132,20 +132,34 @@ def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- daily review scores ----------------------------------------------------------------
 
 
+def _daily_review_counts(spark: SparkSession, data_dir: str,
+                         max_files_per_trigger: int | None) -> DataFrame:
+    reviews = table_stream(spark, data_dir, "order_reviews", max_files_per_trigger)
+    return (reviews.withColumn("_et", _event_time("review_creation_date"))
+            .withWatermark("_et", REVIEW_LATENESS)
+            .groupBy(F.window("_et", "1 day"), F.to_date("review_creation_date").alias("day"),
+                     "review_score")
+            .agg(F.count(F.lit(1)).alias("reviews"))
+            .select("day", "review_score", "reviews"))
+
+
+def start_closed_review_days(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append each day's final review counts once the watermark has closed the day."""
+    counts = _daily_review_counts(spark, data_dir, max_files_per_trigger)
+    writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_path)
+    return _available_now(writer, checkpoint)
+
+
 def start_review_scores_daily(spark: SparkSession, data_dir: str, table_path: str,
                               checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Reviews per (creation day, score) in one-day event-time windows, 60 days lateness.
 
     Counts of a day are upserted while late reviews may still arrive and are
-    final once the watermark passes the day's end (its state is then dropped).
+    final once the watermark passes the day's end (its state is then dropped);
+    :func:`start_closed_review_days` writes only closed days, once each.
     """
-    reviews = table_stream(spark, data_dir, "order_reviews", max_files_per_trigger)
-    counts = (reviews.withColumn("_et", _event_time("review_creation_date"))
-              .withWatermark("_et", REVIEW_LATENESS)
-              .groupBy(F.window("_et", "1 day"), F.to_date("review_creation_date").alias("day"),
-                       "review_score")
-              .agg(F.count(F.lit(1)).alias("reviews"))
-              .select("day", "review_score", "reviews"))
+    counts = _daily_review_counts(spark, data_dir, max_files_per_trigger)
     table = KeyedTable(table_path, ["day", "review_score"])
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: table.write_batch(batch, batch_id))

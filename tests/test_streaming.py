@@ -120,3 +120,19 @@ def test_publish_by_month_replaces_only_that_month(spark, sf_small, tmp_path):
     customers.publish_wide_order_items(spark, sf_small, path, months=[one])
     assert sorted(os.listdir(path)) == months
     assert spark.read.parquet(path).count() == wide.count()
+
+
+def test_closed_review_days_are_final(spark, sf_small, tmp_path):
+    folder = tmp_path / "in"
+    reviews = read_table(spark, sf_small, "order_reviews")
+    periods = reviews.withColumn("_p", _period(F.col("review_creation_date")))
+    _write_parts(periods, str(folder / "order_reviews.parquet"), 3)
+    closed, ck = str(tmp_path / "closed"), str(tmp_path / "ck")
+    jobs.start_closed_review_days(spark, str(folder), closed, ck, max_files_per_trigger=1).awaitTermination()
+    table, ck2 = str(tmp_path / "t"), str(tmp_path / "ck2")
+    jobs.start_review_scores_daily(spark, str(folder), table, ck2, max_files_per_trigger=1).awaitTermination()
+    final = KeyedTable(table, ["day", "review_score"]).current(spark)
+    got = spark.read.parquet(closed)
+    assert got.count() > 0
+    assert got.exceptAll(final).isEmpty()
+    assert final.agg(F.sum("reviews")).first()[0] == reviews.count()
