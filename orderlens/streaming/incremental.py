@@ -290,25 +290,38 @@ def month_contributions(wide_month: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("price"), F.lit(0)).alias("spend")))
 
 
+CONTRIBUTION_COLUMNS = ["customer_id", "last_purchase", "orders", "spend", "order_purchase_year_month"]
+CONTRIBUTION_SCHEMA = ("customer_id string, last_purchase timestamp_ntz, orders bigint, "
+                       "spend decimal(28,2), order_purchase_year_month string")
+
+
 class MonthlyCustomerMerge:
     """Customer table built by merging one purchase month at a time.
 
-    ``contributions`` holds one partition per month (rewritten when the month is
-    redone); the customer table is upserted with the recomputed rows of the
-    customers present in the month; ``applied`` logs every merge.
+    ``contributions`` holds one partition per applied month (rewritten when the
+    month is redone), so its partitions are the record of applied months; the
+    customer table is upserted with the recomputed rows of the customers present
+    in the month.
     """
 
     def __init__(self, base: str):
         self.contrib_path = f"{base}/contributions"
         self.customers = KeyedTable(f"{base}/customers", ["customer_id"])
-        self.applied_path = f"{base}/applied_months"
+
+    def contributions(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(CONTRIBUTION_SCHEMA).parquet(self.contrib_path)
+
+    def applied_months(self, spark: SparkSession) -> list[str]:
+        return [r[0] for r in self.contributions(spark).select("order_purchase_year_month")
+                .distinct().orderBy(1).collect()]
 
     def merge_month(self, spark: SparkSession, wide: DataFrame, month: str, seq: int) -> None:
         rows = wide.where(F.col("order_purchase_year_month") == month)
-        (month_contributions(rows).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+        (month_contributions(rows).select(*CONTRIBUTION_COLUMNS)
+         .withColumn("spend", F.col("spend").cast("decimal(28,2)"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("order_purchase_year_month").parquet(self.contrib_path))
-        contrib = spark.read.parquet(self.contrib_path)
+        contrib = self.contributions(spark)
         touched = contrib.where(F.col("order_purchase_year_month") == month).select("customer_id")
         merged = (contrib.join(touched, "customer_id", "left_semi")
                   .groupBy("customer_id")
@@ -316,8 +329,6 @@ class MonthlyCustomerMerge:
                        F.sum("orders").cast("long").alias("frequency"),
                        F.sum("spend").cast("double").alias("monetary")))
         self.customers.write_batch(merged, seq)
-        (spark.createDataFrame([(month, seq)], "month string, merge_seq long")
-         .write.mode("append").parquet(self.applied_path))
 
     def table(self, spark: SparkSession) -> DataFrame:
         return self.customers.current(spark)

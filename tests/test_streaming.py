@@ -136,3 +136,12 @@ def test_closed_review_days_are_final(spark, sf_small, tmp_path):
     assert got.count() > 0
     assert got.exceptAll(final).isEmpty()
     assert final.agg(F.sum("reviews")).first()[0] == reviews.count()
+
+
+def test_monthly_merge_records_applied_months(spark, sf_small, tmp_path):
+    wide = customers.wide_order_items(spark, sf_small).checkpoint()
+    merge = incremental.MonthlyCustomerMerge(str(tmp_path / "m"))
+    months = [r[0] for r in wide.select("order_purchase_year_month").distinct().orderBy(1).collect()][:3]
+    for seq, m in enumerate(months):
+        merge.merge_month(spark, wide, m, seq)
+    assert merge.applied_months(spark) == months
