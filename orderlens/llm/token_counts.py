@@ -113,7 +113,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = LIMIT, frequent:
     keyed = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
     shared = docs.sparkSession.sparkContext.broadcast(_frequent_pieces(docs, tokenizer, frequent, sample))
     counts = keyed.mapInArrow(_frequencies(tokenizer, shared), "doc_id long, text_key long, token string, amount long, n_bytes long")
-    together = counts.repartition(F.coalesce(F.xxhash64("token"), F.xxhash64("doc_id", "text_key"))).sortWithinPartitions("token")
+    target = F.when(F.col("token").isNull(), F.xxhash64("doc_id", "text_key")).otherwise(F.xxhash64("token"))
+    together = counts.repartition(target).sortWithinPartitions("token")
     pieces = together.mapInArrow(_count_once(tokenizer), "doc_id long, text_key long, pieces long, n_bytes long")
     # Rows that repeat doc_id and text were summed together: n_bytes has one value for each of them.
     sums = pieces.groupBy("doc_id", "text_key").agg(F.sum("pieces").alias("pieces"), F.max("n_bytes").alias("n_bytes"), F.count("n_bytes").alias("copies"))
