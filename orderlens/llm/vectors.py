@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,9 @@ from .grid import group_links
 from .tables import materialized, read_raw
 
 BITS = 64
-TABLES = 4
+#: Two vectors are candidates if so many of their codes' eight bytes agree; each choice of bytes is a table.
+AGREE = 3
+TABLES = list(combinations(range(BITS // 8), AGREE))
 SAMPLE = 10_000
 ROUNDS = 50
 
@@ -42,68 +45,64 @@ def learn_rotation(sample: np.ndarray, bits: int = BITS, rounds: int = ROUNDS) -
 
 
 def _codes(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """Eight bytes for each vector."""
     bits = (vectors - centre) @ projection >= 0
-    return np.packbits(bits, axis=1, bitorder="little").view("<u8").ravel()
+    return np.packbits(bits, axis=1)
 
 
-def _entries(models: dict[int, tuple[np.ndarray, np.ndarray]], tables: int):
-    """For each vector, its places in the Hamming tables: every part of its code with one bit masked."""
-    width = BITS // tables
-
+def _entries(models: dict[int, tuple[np.ndarray, np.ndarray]], kind: str):
+    """For each vector, its code and its places in the Hamming tables."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             payloads = batch.column("payload").to_pylist()
             sizes = np.array([len(p) for p in payloads])
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
-                vectors = np.frombuffer(b"".join(payloads[i] for i in rows), "<f8").reshape(len(rows), -1)
-                codes = _codes(vectors, *models[size // 8])
-                packed = [code.tobytes() + payloads[i] for code, i in zip(codes, rows)]
-                for table in range(tables):
-                    part = codes >> np.uint64(table * width) & np.uint64((1 << width) - 1)
-                    for bit in range(width):
-                        place = np.full(len(rows), (int(size) * tables + table) * width + bit, np.int64)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(place), pa.array((part & ~np.uint64(1 << bit)).astype(np.int64)), batch.column("node").take(pa.array(rows)),
-                             batch.column("weight").take(pa.array(rows)), pa.array(packed, pa.binary())],
-                            names=["place", "part", "node", "weight", "payload"])
+                codes = _codes(_units([payloads[i] for i in rows], kind), *models[int(size)])
+                nodes, whole = batch.column("node").take(pa.array(rows)), pa.array(codes.view(">i8").ravel().astype(np.int64))
+                for table, places in enumerate(TABLES):
+                    part = codes[:, places].astype(np.int64) @ (256 ** np.arange(AGREE))
+                    place = np.full(len(rows), int(size) * len(TABLES) + table, np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(part), nodes, whole], names=["place", "part", "node", "code"])
     return run
 
 
-def cosine_at_least(limit: float, tables: int = TABLES):
-    """Link test for table entries: cosine in double precision, counted only in the first place where two codes meet."""
-    width = BITS // tables
+def _units(payloads: list[bytes], kind: str) -> np.ndarray:
+    """Vectors of length 1 in double precision."""
+    vectors = np.frombuffer(b"".join(payloads), kind).reshape(len(payloads), -1).astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
 
+def cosine_at_least(limit: float, kind: str):
+    """Link test for table entries (code and vector): each pair counts only in the first table where it meets."""
     def test(key: dict, left: list[bytes], right: list[bytes]) -> np.ndarray:
-        a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(len(side), -1) for side in (left, right))
-        differ = np.ascontiguousarray(a[:, :8]).view("<u8") ^ np.ascontiguousarray(b[:, :8]).view("<u8").T
-        table, bit = divmod(key["place"] % (tables * width), width)
-        parts = [differ >> np.uint64(t * width) & np.uint64((1 << width) - 1) for t in range(table + 1)]
-        first = (parts[table] == (1 << bit)) | ((parts[table] == 0) if bit == 0 else False)
-        for earlier in parts[:-1]:
-            first &= np.bitwise_count(earlier) > 1
-        u, v = (np.ascontiguousarray(side[:, 8:]).view("<f8") for side in (a, b))
-        return first & (u @ v.T >= limit)
+        a, b = (np.frombuffer(b"".join(x[:BITS // 8] for x in side), np.uint8).reshape(len(side), -1) for side in (left, right))
+        places = TABLES[key["place"] % len(TABLES)]
+        first = np.ones((len(a), len(b)), bool)
+        for byte in range(places[-1] + 1):
+            same = a[:, byte, None] == b[None, :, byte]
+            first &= same if byte in places else ~same
+        if not first.any():
+            return first
+        return first & (_units([x[BITS // 8:] for x in left], kind) @ _units([x[BITS // 8:] for x in right], kind).T >= limit)
     return test
 
 
-def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors scaled to length 1, as bytes; null for those that have no direction."""
-    for batch in batches:
-        units = []
-        for value in batch.column("embedding").to_pylist():
-            unit = None
-            if value and None not in value:
-                vector = np.array(value, dtype=np.float64)
-                peak = np.abs(vector).max()
-                if np.isfinite(vector).all() and peak > 0:
-                    vector /= peak
-                    unit = (vector / np.linalg.norm(vector)).astype("<f8").tobytes()
-            units.append(unit)
-        yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(units, pa.binary())], names=["vec_id", "payload"])
+def _payloads(kind: str):
+    """Vectors as bytes; null for those that have no direction."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            payloads = []
+            for value in batch.column("embedding").to_pylist():
+                usable = bool(value) and None not in value
+                vector = np.array(value if usable else [0], dtype=kind) + 0.0  # makes -0 and 0 the same
+                payloads.append(vector.tobytes() if np.isfinite(vector).all() and vector.any() else None)
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(payloads, pa.binary())], names=["vec_id", "payload"])
+    return run
 
 
-def link_vectors(vectors: DataFrame, limit: float = 0.95, sample: int = SAMPLE, tables: int = TABLES) -> DataFrame:
+def link_vectors(vectors: DataFrame, limit: float = 0.95, sample: int = SAMPLE) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, ...).
 
     n_links counts the other vectors found with a cosine of ``limit`` or more,
@@ -113,27 +112,31 @@ def link_vectors(vectors: DataFrame, limit: float = 0.95, sample: int = SAMPLE,
     only vectors of the same length are compared.  Rows that share a vec_id
     count as one vector's versions.  Other columns are ignored.
 
-    Equal directions are one class and searched once.  Codes of 64 bits are
-    learnt from about ``sample`` vectors; two vectors are candidates if in one
-    of the ``tables`` parts their codes differ by one bit at most.
+    Equal vectors are one class and searched once.  Codes of 64 bits are
+    learnt from about ``sample`` vectors; two vectors are candidates if three
+    of the eight bytes of their codes agree.  Vectors with equal codes meet in
+    every table, so groups of nothing else are looked at in the first one only.
     """
-    units = materialized(vectors.select("vec_id", "embedding").mapInArrow(_unit_vectors, "vec_id long, payload binary"), "unit-vectors")
+    kind = "<f4" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "<f8"
+    units = materialized(vectors.select("vec_id", "embedding").mapInArrow(_payloads(kind), "vec_id long, payload binary"), "vectors")
     known = units.where("vec_id is not null and payload is not null")
     classes = known.groupBy("payload").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
     classes = materialized(classes, "vector-classes")
 
     share = min(1.0, sample / max(classes.count(), 1))
     chosen = classes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000_007)) < int(share * 1_000_000_007) + 1).select("payload").toLocalIterator()
-    by_size: dict[int, list[np.ndarray]] = {}
+    by_size: dict[int, list[bytes]] = {}
     for row in chosen:
-        vector = np.frombuffer(row["payload"], "<f8")
-        by_size.setdefault(len(vector), []).append(vector)
-    for row in classes.select((F.octet_length("payload") / 8).cast("int").alias("size")).distinct().collect():
-        by_size.setdefault(row["size"], [np.zeros(row["size"])])
-    models = {size: learn_rotation(np.stack(found)) for size, found in by_size.items()}
-
-    entries = classes.mapInArrow(_entries(models, tables), "place long, part long, node long, weight long, payload binary")
-    links = materialized(group_links(entries, ["place", "part"], cosine_at_least(limit, tables)), "vector-links")
+        by_size.setdefault(len(row["payload"]), []).append(row["payload"])
+    sizes = [row[0] for row in classes.select(F.octet_length("payload")).distinct().collect()]
+    models = {size: learn_rotation(_units(by_size[size], kind) if size in by_size else np.zeros((1, size // int(kind[-1])))) for size in sizes}
+
+    entries = classes.select("node", "payload").mapInArrow(_entries(models, kind), "place long, part long, node long, code long")
+    groups = entries.groupBy("place", "part").agg(F.min("code").alias("low"), F.max("code").alias("high"), F.count("*").alias("size")) \
+        .where((F.col("size") > 1) & ((F.col("low") < F.col("high")) | (F.col("place") % len(TABLES) == 0)))
+    candidates = entries.join(groups.select("place", "part"), ["place", "part"]).join(classes, "node") \
+        .select("place", "part", "node", "weight", F.concat(F.unhex(F.lpad(F.hex("code"), 16, "0")), "payload").alias("payload"))
+    links = materialized(group_links(candidates, ["place", "part"], cosine_at_least(limit, kind)), "vector-links")
     groups = connected_components(links, "node", "low").withColumnRenamed("root", "component_id")
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     found = classes.join(counts, "node", "left").join(groups, "node", "left") \
