@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import materialized, read_raw
+from .tables import bound_batches, materialized, read_raw
 from .words import LOWER, column_words, mix
 
 WINDOW_WORDS = 13
@@ -132,6 +132,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
     The items' texts are sent to all tasks, ``pass_bytes`` of them at a time;
     a larger benchmark takes several passes over the documents.
     """
+    bound_batches(docs)
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     volume = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, -(-volume // pass_bytes))

@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_raw, rows_where
+from .tables import bound_batches, read_raw, rows_where
 
 UNKNOWN = "und"
 BLOCK = 4096
@@ -90,6 +90,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], block: i
                 [batch.column("doc_id"), pa.array([n for n, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64()),
                  pa.array([_rejects(*f, margin) for f in found], pa.bool_())], names=["doc_id", "lang_pred", "score", "rejected"])
 
+    bound_batches(docs)
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double, rejected boolean")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .grid import group_links
-from .tables import materialized, read_raw
+from .tables import bound_batches, materialized, read_raw
 from .words import column_words, mix
 
 SHINGLE_WORDS = 5
@@ -130,6 +130,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     a prefix of the depth that ``recall`` demands are joined into families,
     and within a family every pair is compared exactly, in cells.
     """
+    bound_batches(docs)
     texts = docs.select("doc_id", "text")
     depth = prefix_depth(similarity, recall)
     signed = materialized(texts.mapInArrow(_signatures(depth), "doc_id long, set_a long, set_b long, prefixes array<long>"), "signatures")

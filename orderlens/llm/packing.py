@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .encoding import encoder, tokenizer_text
-from .tables import materialized, read_raw
+from .tables import bound_batches, materialized, read_raw
 
 CAPACITY = 2048
 END_ID = 0
@@ -198,6 +198,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
     of corpus.  Pieces of one length are then numbered in parallel: each has a
     random bucket, and counts of earlier buckets give a bucket's first number.
     """
+    bound_batches(docs)
     pieces = docs.select("doc_id", "text").mapInArrow(_cut(tokenizer, capacity), "doc_id long, piece int, start long, length long, ids_crc32 long")
     pieces = materialized(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_raw, rows_where
+from .tables import bound_batches, read_raw, rows_where
 from .words import LOWER, column_words, mix
 
 FEATURES = 1 << 16
@@ -155,6 +155,7 @@ def learn_quality(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, sample_bytes:
     fitted to about ``sample`` texts of up to ``sample_bytes`` bytes, chosen by
     a hash, with the probabilities that their patterns have.
     """
+    bound_batches(docs)
     texts = docs.select("doc_id", "text")
     patterns = texts.select("text").mapInArrow(_votes, "pattern long").groupBy("pattern").count()
     counts = {row["pattern"]: row["count"] for row in patterns.collect()}
@@ -184,6 +185,7 @@ def score_quality(docs: DataFrame, scorer: LinearScorer, threshold: float = THRE
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score(batch.column("text")), pa.float64())], names=["doc_id", "score"])
 
+    bound_batches(docs)
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double").withColumn("rejected", F.col("score") < threshold)
 
 

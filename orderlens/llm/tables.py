@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -10,7 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import checkpointed, scratch_path
 from ..sources.tables import read_raw
 
-__all__ = ["checkpointed", "materialized", "read_raw", "rows_where", "scratch_path"]
+__all__ = ["bound_batches", "checkpointed", "materialized", "read_raw", "rows_where", "scratch_path"]
+
+
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(df: DataFrame) -> None:
+    """Let Spark hand texts to Python in batches of a few megabytes.
+
+    By default a batch holds up to 10,000 rows and 64 MB or more of long texts,
+    several times over on their way.  A smaller setting of the session stays.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < int(re.sub(r"\D", "", conf.get(key)) or 0) <= BATCH_BYTES:
+        conf.set(key, str(BATCH_BYTES))
 
 
 def materialized(df: DataFrame, name: str) -> DataFrame:
@@ -33,4 +48,5 @@ def rows_where(docs: DataFrame, make_test: Callable[[], Callable[[pa.Array], lis
         for batch in batches:
             yield batch.filter(pa.array(test(batch.column("text")), pa.bool_()))
 
+    bound_batches(docs)
     return docs.mapInArrow(run, docs.schema)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .encoding import SPLIT_PATTERN, TextEncoder, encoder, tokenizer_text
-from .tables import read_raw
+from .tables import bound_batches, read_raw
 
 FREQUENT = 300_000
 SAMPLE_DOCUMENTS = 5_000
@@ -110,6 +110,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = LIMIT, frequent:
     saves their way through the shuffle.  All others are brought together by
     pre-token, counted once, and summed for their documents.
     """
+    bound_batches(docs)
     keyed = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
     shared = docs.sparkSession.sparkContext.broadcast(_frequent_pieces(docs, tokenizer, frequent, sample))
     counts = keyed.mapInArrow(_frequencies(tokenizer, shared), "doc_id long, text_key long, token string, amount long, n_bytes long")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .encoding import encoder, tokenizer_text
-from .tables import materialized, read_raw, scratch_path
+from .tables import bound_batches, materialized, read_raw, scratch_path
 
 END_ID = 0
 FRAME_BYTES = 1 << 18
@@ -126,6 +126,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame
     first, and repeated rows are written as often as they occur.  Returns
     (file, ids, part) for each file: its URI, how many ids it holds and its place.
     """
+    bound_batches(docs)
     ordered = docs.select("doc_id", "text").withColumn("tie", F.xxhash64("text")) \
         .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     files = ordered.select("doc_id", "text").mapInArrow(_write(tokenizer, folder), "file string, ids long")
