@@ -21,7 +21,7 @@ LOAD_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
 
 # Order dates are text in this one layout.
 DATE_PATTERN = "yyyy-MM-dd HH:mm:ss"
-DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # Terms: maximal runs of two or more Unicode letters, digits or underscores.
 TERM_REGEX = r"[\p{L}\p{N}_]{2,}"

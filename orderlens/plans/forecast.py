@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import format_money, format_percent
+from ..functions.columns import format_money, format_percent, safe_ratio
 from ..operators import forecast, series
 from .base import load_wide
 from ..session import checkpointed
@@ -126,7 +126,7 @@ def sales_report(features: DataFrame, top: int = 10) -> DataFrame:
     seller_total = F.sum("_sales").over(Window.partitionBy("seller_id"))
     return rows.select("seller_id", F.col("position").cast("int"), "category",
                        F.col("_sales").cast("double").alias("sales"),
-                       (F.col("_sales").cast("double") / seller_total.cast("double")).alias("share"),
+                       safe_ratio(F.col("_sales").cast("double"), seller_total.cast("double")).alias("share"),
                        "_sales")
 
 
@@ -137,7 +137,7 @@ def seller_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_text(report: DataFrame, rmse: F.Column) -> DataFrame:
     line = F.concat(F.col("category"), F.lit(": $"), format_money(F.col("_sales")), F.lit(" ("),
-                    format_percent(F.col("share")), F.lit("%)\n"))
+                    F.coalesce(format_percent(F.col("share")), F.lit("-")), F.lit("%)\n"))
     per_seller = (report.groupBy("seller_id")
                   .agg(F.sum("_sales").alias("_total"),
                        F.array_sort(F.collect_list(F.struct("position", line.alias("line"))))

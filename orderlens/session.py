@@ -8,7 +8,6 @@ unset, a fresh folder is created and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,10 +69,14 @@ def work_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path below the work folder for one run of one job."""
-    base = work_dir(spark)
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
-    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, asked of the file system that the path belongs to; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in system.listStatus(folder)] if system.exists(folder) else []
 
 
 def checkpointed(df):

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.denorm import product_english_names
 from ..operators.joins import drop_key_repeats
 from ..plans.base import load_wide
-from ..session import checkpointed, scratch_path
+from ..session import checkpointed, folder_names, scratch_path
 from ..sources.orders import typed_orders, unreadable_dates
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import Tables
@@ -59,7 +59,7 @@ def order_and_line_stream(spark: SparkSession, data_dir: str,
 def _read(spark: SparkSession, path: str, upto: int | None = None,
           before: int | None = None) -> DataFrame | None:
     table = KeyedTable(path, [])
-    if not table.exists():
+    if not table.exists(spark):
         return None
     df = spark.read.parquet(path)
     if upto is not None:
@@ -69,6 +69,11 @@ def _read(spark: SparkSession, path: str, upto: int | None = None,
     return df.drop(BATCH)
 
 
+def _or_empty(df: DataFrame | None, like: DataFrame) -> DataFrame:
+    """``df``, or no rows with the columns of ``like`` while nothing is stored."""
+    return like.limit(0) if df is None else df
+
+
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -115,14 +120,14 @@ def start_rfm_upsert(spark: SparkSession, data_dir: str, base: str,
         batch = batch.persist()
         try:
             typed, lines = staging.stage(batch, batch_id)
-            orders_all = _read(spark, staging.orders.path, upto=batch_id)
+            orders_all = _or_empty(_read(spark, staging.orders.path, upto=batch_id), typed)
             touched = (typed.select("customer_id")
                        .unionByName(lines.select("order_id").distinct()
                                     .join(orders_all, "order_id").select("customer_id"))
                        .where(F.col("customer_id").isNotNull()).distinct())
             their_orders = orders_all.join(touched, "customer_id", "left_semi")
-            their_lines = (drop_key_repeats(_read(spark, staging.lines.path, upto=batch_id)
-                                            .select(*LINE_COLUMNS), LINE_KEY)
+            lines_all = _or_empty(_read(spark, staging.lines.path, upto=batch_id), lines)
+            their_lines = (drop_key_repeats(lines_all.select(*LINE_COLUMNS), LINE_KEY)
                            .join(their_orders.select("order_id"), "order_id", "left_semi"))
             customers.write_batch(customer_totals(their_orders, their_lines), batch_id)
         finally:
@@ -178,7 +183,6 @@ class WideStream:
         self.data_dir = data_dir
         self.base = base
         self.staging = _Staging(f"{base}/staging")
-        self.emptied = KeyedTable(f"{base}/orders_without_lines", ["order_id"])
         self.open = KeyedTable(f"{base}/open_orders", ["order_id"])
         self.progress = KeyedTable(f"{base}/progress", [])
         self.table_path = f"{base}/table"
@@ -193,7 +197,7 @@ class WideStream:
 
     def _previous(self, table: KeyedTable, batch_id: int) -> DataFrame | None:
         """The rows of the latest batch partition before ``batch_id`` (a snapshot)."""
-        if not table.exists():
+        if not table.exists(self.spark):
             return None
         df = self.spark.read.parquet(table.path).where(F.col(BATCH) < batch_id)
         last = df.agg(F.max(BATCH)).first()[0]
@@ -203,15 +207,12 @@ class WideStream:
         batch = batch.persist()
         try:
             typed, lines = self.staging.stage(batch, batch_id)
-            orders_all = _read(self.spark, self.staging.orders.path, upto=batch_id)
+            orders_all = _or_empty(_read(self.spark, self.staging.orders.path, upto=batch_id), typed)
             earlier = _read(self.spark, self.staging.lines.path, before=batch_id)
             earlier = (drop_key_repeats(earlier.select(*LINE_COLUMNS), LINE_KEY) if earlier is not None
                        else _empty(self.spark, SCHEMAS["order_lines"]))
             new_lines = (drop_key_repeats(lines, LINE_KEY)
                          .join(earlier.select(*LINE_KEY), LINE_KEY, "left_anti"))
-            emptied = _read(self.spark, self.emptied.path, before=batch_id)
-            if emptied is not None:
-                new_lines = new_lines.join(emptied.select("order_id"), "order_id", "left_anti")
             rows = (_wide_rows(orders_all, new_lines, self.english)
                     .unionByName(_wide_rows(typed, earlier, self.english)))
 
@@ -238,24 +239,27 @@ class WideStream:
                 empty = still_open.where(F.col("order_purchase_timestamp") < cutoff)
             self.open.write_batch(still_open.join(empty.select("order_id"), "order_id", "left_anti"),
                                   batch_id)
-            self.emptied.write_batch(empty.select("order_id"), batch_id)
             self._write(rows.unionByName(_empty_order_rows(empty)), batch_id)
             still_open.unpersist()
         finally:
             batch.unpersist()
 
     def finish(self) -> None:
-        """End of input: orders still without lines can get none any more; emit them."""
+        """End of input so far: emit the orders still without lines; lines that come later withdraw them."""
         remaining = self._previous(self.open, FINAL_BATCH)
         if remaining is None:
             return
         remaining = remaining.persist()
-        self.emptied.write_batch(remaining.select("order_id"), FINAL_BATCH)
         self._write(_empty_order_rows(remaining), FINAL_BATCH)
         remaining.unpersist()
 
     def table(self) -> DataFrame:
-        table = self.spark.read.parquet(self.table_path)
+        """All rows; the row without a line that stood for an order is gone once the order has lines."""
+        written = self.spark.read.parquet(self.table_path)
+        lines = written.where(F.col("order_item_id").isNotNull())
+        empty = (written.where(F.col("order_item_id").isNull()).dropDuplicates(["order_id"])
+                 .join(lines.select("order_id"), "order_id", "left_anti"))
+        table = lines.unionByName(empty)
         month = F.col("order_purchase_year_month").cast("string").alias("order_purchase_year_month")
         return table.select(*[month if c == "order_purchase_year_month" else c
                               for c in WIDE_STREAM_COLUMNS])
@@ -301,7 +305,8 @@ class MonthlyCustomerMerge:
     ``contributions`` holds one partition per applied month (rewritten when the
     month is redone), so its partitions are the record of applied months; the
     customer table is upserted with the recomputed rows of the customers present
-    in the month.
+    in the month.  A customer that a redone month no longer holds keeps a
+    contribution of zero orders there; customers without orders aren't returned.
     """
 
     def __init__(self, base: str):
@@ -317,9 +322,14 @@ class MonthlyCustomerMerge:
 
     def merge_month(self, spark: SparkSession, wide: DataFrame, month: str, seq: int) -> None:
         rows = wide.where(F.col("order_purchase_year_month") == month)
-        (month_contributions(rows).select(*CONTRIBUTION_COLUMNS)
-         .withColumn("spend", F.col("spend").cast("decimal(28,2)"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        new = month_contributions(rows).select(*CONTRIBUTION_COLUMNS).withColumn("spend", F.col("spend").cast("decimal(28,2)"))
+        if f"order_purchase_year_month={month}" in folder_names(spark, self.contrib_path):
+            before = checkpointed(self.contributions(spark).where(F.col("order_purchase_year_month") == month).select("customer_id"))
+            gone = before.join(new, "customer_id", "left_anti").select(
+                "customer_id", F.lit(None).cast("timestamp_ntz").alias("last_purchase"), F.lit(0).cast("long").alias("orders"),
+                F.lit(0).cast("decimal(28,2)").alias("spend"), F.lit(month).alias("order_purchase_year_month"))
+            new = new.unionByName(gone)
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("order_purchase_year_month").parquet(self.contrib_path))
         contrib = self.contributions(spark)
         touched = contrib.where(F.col("order_purchase_year_month") == month).select("customer_id")
@@ -331,7 +341,7 @@ class MonthlyCustomerMerge:
         self.customers.write_batch(merged, seq)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return self.customers.current(spark)
+        return self.customers.current(spark).where(F.col("frequency") > 0)
 
 
 def rfm_monthly_merge(spark: SparkSession, data_dir: str) -> DataFrame:

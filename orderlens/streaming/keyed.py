@@ -3,16 +3,16 @@
 Each micro-batch writes its rows to its own ``batch_id=<n>`` partition with
 dynamic partition overwrite, so replaying a batch after a restart replaces that
 batch's rows instead of adding to them.  Reading takes, per key, the row of the
-latest batch; ``compact`` folds all batches into one snapshot partition.
+latest batch.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import folder_names
+
 BATCH = "batch_id"
 
 
@@ -27,10 +27,9 @@ class KeyedTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.path))
 
-    def exists(self) -> bool:
-        if "://" in self.path:
-            return True
-        return os.path.isdir(self.path) and any(n.startswith(f"{BATCH}=") for n in os.listdir(self.path))
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether any batch has written rows; a batch without rows leaves no partition."""
+        return any(name.startswith(f"{BATCH}=") for name in folder_names(spark, self.path))
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Latest row per key (key columns first, then the value columns)."""

@@ -94,3 +94,9 @@ def test_parse_timestamp_ignores_session_time_zone(spark):
         assert df.select(parse_timestamp(F.col("s")).alias("t")).first().t == dt.datetime(2017, 10, 15, 0, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_timestamps_with_impossible_times_are_not_read(spark):
+    texts = ["2018-01-31 23:59:59", "2018-01-31 12:00:60", "2018-01-31 24:00:00", "2018-01-31 12:60:00", "2018-01-31 12:00:00\n", "2018-02-30 12:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] is not None for r in df.select(parse_timestamp(F.col("t"))).collect()] == [True] + [False] * 5

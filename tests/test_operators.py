@@ -183,3 +183,12 @@ def test_split_is_exact_and_disjoint(spark, seed):
     n = df.count()
     out = series.train_test_split(df, seed=seed).collect()
     assert sum(r.is_test for r in out) == math.ceil(0.2 * n) and len(out) == n
+
+
+def test_sales_report_of_a_seller_without_sales(spark):
+    features = spark.createDataFrame([("s", "toys", 0), ("t", "toys", 4)], "seller_id string, category string, _sales_dec int") \
+        .withColumn("_sales_dec", F.col("_sales_dec").cast("decimal(18,2)"))
+    report = sales_report(features)
+    assert {r.share for r in report.where("seller_id = 's'").collect()} == {None}
+    text = summary_text(report, F.lit(1.0)).where("seller_id = 's'").first()["summary"]
+    assert "toys: $0.00 (-%)" in text

@@ -145,3 +145,49 @@ def test_monthly_merge_records_applied_months(spark, sf_small, tmp_path):
     for seq, m in enumerate(months):
         merge.merge_month(spark, wide, m, seq)
     assert merge.applied_months(spark) == months
+
+
+def test_redone_month_replaces_its_contribution(spark, sf_small, tmp_path):
+    wide = customers.wide_order_items(spark, sf_small).where("price is not null").checkpoint()
+    months = [r[0] for r in wide.select("order_purchase_year_month").distinct().orderBy(1).collect()][-3:]
+    merge = incremental.MonthlyCustomerMerge(str(tmp_path / "m"))
+    for seq, month in enumerate(months):
+        merge.merge_month(spark, wide, month, seq)
+    gone = wide.where(F.col("order_purchase_year_month") == months[1]).first()["customer_id"]
+    in_month = F.col("order_purchase_year_month") == months[1]
+    changed = wide.where(F.col("customer_id") != gone).withColumn("price", F.when(in_month, F.col("price") + 1).otherwise(F.col("price")))
+    for seq, redone in ((10, changed), (11, wide.where(~in_month))):
+        merge.merge_month(spark, redone, months[1], seq)
+        afresh = incremental.MonthlyCustomerMerge(str(tmp_path / f"afresh{seq}"))
+        kept = redone.where(F.col("customer_id") != gone).unionByName(wide.where((F.col("customer_id") == gone) & ~in_month))
+        for n, month in enumerate(months):
+            afresh.merge_month(spark, kept, month, n)
+        assert sorted(merge.table(spark).collect()) == sorted(afresh.table(spark).collect())
+
+
+@pytest.mark.parametrize("orders_first", [True, False])
+def test_wide_stream_keeps_lines_however_they_arrive(spark, sf_small, tmp_path, orders_first):
+    """All orders in the first or the last file, lines in three; one more line after the stream was finished."""
+    folder = str(tmp_path / "in")
+    for name in ("buyers", "shop_sellers", "catalog_products", "category_names", "zip_points"):
+        read_table(spark, sf_small, name).write.parquet(f"{folder}/{name}.parquet")
+    orders, lines = read_table(spark, sf_small, "shop_orders"), read_table(spark, sf_small, "order_lines").dropDuplicates(["order_id", "order_item_id"])
+    late_order = lines.join(orders, "order_id").select(F.min("order_id")).first()[0]
+    late = F.col("order_id") == late_order
+    if not orders_first:
+        orders.limit(0).coalesce(1).write.parquet(f"{folder}/shop_orders.parquet")
+    _write_parts(lines.where(~late).withColumn("_p", F.pmod(F.hash("order_id"), F.lit(3))), f"{folder}/order_lines.parquet", 3)
+    orders.coalesce(1).write.mode("append").parquet(f"{folder}/shop_orders.parquet")
+    base = f"file://{tmp_path}/wide"
+
+    def run():
+        query, job = incremental.start_wide_order_items(spark, folder, base, max_files_per_trigger=1)
+        query.awaitTermination()
+        job.finish()
+        return job.table()
+
+    assert run().where(late).select("order_item_id").collect() == [(None,)]
+    lines.where(late).coalesce(1).write.mode("append").parquet(f"{folder}/order_lines.parquet")
+    got = run().select("order_id", "order_item_id")
+    want = customers.wide_order_items(spark, folder).select("order_id", "order_item_id")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
