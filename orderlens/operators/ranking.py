@@ -1,7 +1,7 @@
 """Exact 1..n ranks over a whole table and equal-rank buckets.
 
-A window without ``partitionBy`` would move every row into one task.  Above
-``WINDOW_ROW_LIMIT`` rows the rank is computed distributed instead:
+A window without ``partitionBy`` would move every row into one task, so the rank
+is computed in all partitions, at every size:
 
 1. range-partition by (value, key) and sort inside partitions;
 2. checkpoint (reliable storage), so partition contents and order are fixed
@@ -23,23 +23,18 @@ from pyspark.sql import functions as F
 from ..functions.columns import bucket_of
 from ..session import work_dir
 
-WINDOW_ROW_LIMIT = 1_000_000
-
 
 def _order_cols(values: list[str], key: str | None) -> list[Column]:
     tail = [F.col(key).asc()] if key else []
     return [F.col(c).asc_nulls_first() for c in values] + tail
 
 
-def rank_by_window(df: DataFrame, values: list[str], key: str | None, out: str) -> DataFrame:
-    """Rank in one window (small tables only)."""
-    return df.withColumn(out, F.row_number().over(Window.orderBy(*_order_cols(values, key)))
-                         .cast("long"))
-
-
 def rank_distributed(df: DataFrame, values: list[str], key: str | None, out: str,
                      partitions: int | None = None) -> DataFrame:
-    """Same ranks as :func:`rank_by_window`, computed across all partitions."""
+    """Rank 1..n by ``values`` ascending, ties by ``key`` ascending.
+
+    Without ``key``, rows equal in all ``values`` get consecutive ranks in any order.
+    """
     spark = df.sparkSession
     work_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -62,20 +57,8 @@ def rank_distributed(df: DataFrame, values: list[str], key: str | None, out: str
             .drop("_part", "_pos", "_offset"))
 
 
-def rank_rows(df: DataFrame, values: list[str], key: str | None, out: str, n: int,
-              window_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
-    """Rank 1..n by ``values`` ascending, ties by ``key`` ascending; method by size.
-
-    Without ``key``, rows equal in all ``values`` get consecutive ranks in any order.
-    """
-    if n <= window_limit:
-        return rank_by_window(df, values, key, out)
-    return rank_distributed(df, values, key, out)
-
-
 def equal_rank_scores(df: DataFrame, measures: dict[str, str], key: str, n: int,
-                      reverse: tuple[str, ...] = (), buckets: int = 5,
-                      window_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
+                      reverse: tuple[str, ...] = (), buckets: int = 5) -> DataFrame:
     """Add one bucket score per measure: ``measures`` maps value column -> score column.
 
     Scores in ``reverse`` are flipped (buckets + 1 - bucket).
@@ -83,7 +66,7 @@ def equal_rank_scores(df: DataFrame, measures: dict[str, str], key: str, n: int,
     out = df
     for value, score in measures.items():
         rank_col = f"_rank_{value}"
-        out = rank_rows(out, [value], key, rank_col, n, window_limit)
+        out = rank_distributed(out, [value], key, rank_col)
         bucket = bucket_of(F.col(rank_col), n, buckets)
         if score in reverse:
             bucket = F.lit(buckets + 1) - bucket

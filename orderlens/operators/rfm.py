@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import elapsed_days, rule_segment
-from .ranking import WINDOW_ROW_LIMIT, equal_rank_scores
+from .ranking import equal_rank_scores
 from ..session import checkpointed
 
 
@@ -32,18 +32,17 @@ def rfm_values(wide: DataFrame, key: str = "customer_id") -> DataFrame:
                     F.col("frequency").cast("long"), "monetary"))
 
 
-def rfm_scores(wide: DataFrame, key: str = "customer_id",
-               window_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
+def rfm_scores(wide: DataFrame, key: str = "customer_id") -> DataFrame:
     """RFM values plus 1-5 equal-rank scores (recency reversed: recent -> 5).
 
-    The per-customer table is checkpointed once: it feeds three global ranks and
-    its row count picks the ranking method.
+    The per-customer table is checkpointed once: it feeds three global ranks
+    and its row count sets the buckets' limits.
     """
     values = checkpointed(rfm_values(wide, key))
     n = values.count()
     scored = equal_rank_scores(values, {"recency": "r_score", "frequency": "f_score",
                                         "monetary": "m_score"},
-                               key, n, reverse=("r_score",), window_limit=window_limit)
+                               key, n, reverse=("r_score",))
     return scored.select(key, "recency", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 

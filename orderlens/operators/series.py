@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.ranking import rank_rows
+from ..operators.ranking import rank_distributed
 
 CATEGORY = "product_category_name_english"
 MAJOR_THRESHOLD = 1000
@@ -80,5 +80,5 @@ def train_test_split(features: DataFrame, seed: int = 42, test_fraction: float =
         "_hash", F.md5(F.concat(F.lit(f"{seed}:"), F.col("_key"))))
     n = keyed.count()
     n_test = -(-int(round(test_fraction * 10 ** 6)) * n // 10 ** 6)
-    ranked = rank_rows(keyed, ["_hash", "_key"], None, "_rank", n)
+    ranked = rank_distributed(keyed, ["_hash", "_key"], None, "_rank")
     return ranked.withColumn("is_test", F.col("_rank") <= F.lit(n_test)).drop("_key", "_hash", "_rank")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.ranking import rank_rows
+from ..operators.ranking import rank_distributed
 from ..sources.orders import normalise_null_tokens
 from ..sources.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS, SCHEMAS
 from ..sources.tables import read_raw, read_table
@@ -140,8 +140,7 @@ PAYMENT_ORDER = ["order_id", "payment_sequential", "payment_type", "payment_inst
 def payments_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored payment row with a gap-free increasing id in key order."""
     payments = read_table(spark, data_dir, "order_payments")
-    n = payments.count()
-    ranked = rank_rows(payments, PAYMENT_ORDER, None, "payment_id", n)
+    ranked = rank_distributed(payments, PAYMENT_ORDER, None, "payment_id")
     return ranked.select("payment_id", *PAYMENT_ORDER)
 
 

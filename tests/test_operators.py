@@ -21,19 +21,17 @@ def _wide(spark, rows):
     return df.withColumn("price", F.col("price").cast("decimal(18,2)"))
 
 
-def test_distributed_rank_equals_window(spark):
+def test_rank_equals_sorted_position(spark):
     rnd = random.Random(7)
     rows = [(f"k{i:04d}", rnd.randint(0, 20)) for i in range(700)]
     df = spark.createDataFrame(rows, "k string, v int").repartition(5)
-    a = {r.k: r.r for r in ranking.rank_by_window(df, ["v"], "k", "r").collect()}
-    b = {r.k: r.r for r in ranking.rank_distributed(df, ["v"], "k", "r", partitions=6).collect()}
-    assert a == b
+    a = {r.k: r.r for r in ranking.rank_distributed(df, ["v"], "k", "r", partitions=6).collect()}
     assert sorted(a.values()) == list(range(1, 701))
     expected = {k: i + 1 for i, (k, _) in enumerate(sorted(rows, key=lambda x: (x[1], x[0])))}
     assert a == expected
 
 
-def test_rfm_scores_both_rank_methods_agree(spark):
+def test_rfm_scores_follow_sorted_positions(spark):
     rows = []
     rnd = random.Random(3)
     for c in range(60):
@@ -41,9 +39,12 @@ def test_rfm_scores_both_rank_methods_agree(spark):
             ts = dt.datetime(2018, 1, 1) + dt.timedelta(hours=rnd.randint(0, 5000))
             rows.append((f"o{c}-{o}", f"c{c:03d}", ts, None if o == 2 else rnd.randint(1, 999), "s", "x"))
     wide = _wide(spark, rows)
-    small = {r.customer_id: tuple(r) for r in rfm.rfm_scores(wide).collect()}
-    big = {r.customer_id: tuple(r) for r in rfm.rfm_scores(wide, window_limit=0).collect()}
-    assert small == big
+    got = rfm.rfm_scores(wide).collect()
+    assert len(got) == 60
+    for value, score, flip in (("recency", "r_score", True), ("frequency", "f_score", False), ("monetary", "m_score", False)):
+        for position, row in enumerate(sorted(got, key=lambda r: (r[value], r.customer_id))):
+            bucket = max(1, math.ceil(5 * position / (len(got) - 1)))
+            assert row[score] == (6 - bucket if flip else bucket)
 
 
 def test_order_without_lines_spends_zero(spark):
