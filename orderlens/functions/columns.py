@@ -22,6 +22,7 @@ LOAD_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
 # Order dates are text in this one layout.
 DATE_PATTERN = "yyyy-MM-dd HH:mm:ss"
 DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+DAY_FIRST_REGEX = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
 
 # Terms: maximal runs of two or more Unicode letters, digits or underscores.
 TERM_REGEX = r"[\p{L}\p{N}_]{2,}"
@@ -46,6 +47,12 @@ def parse_timestamp(col: Column) -> Column:
     return F.when(col.rlike(DATE_REGEX), parsed)
 
 
+def parse_delivery_time(col: Column) -> Column:
+    """Delivery times come as ``yyyy-MM-dd HH:mm:ss`` or ``dd/MM/yyyy HH:mm``; any other text is null."""
+    day_first = F.regexp_replace(col, DAY_FIRST_REGEX, "$3-$2-$1 $4:00")
+    return parse_timestamp(F.when(col.rlike(DAY_FIRST_REGEX), day_first).otherwise(col))
+
+
 def elapsed_days(start: Column, end: Column) -> Column:
     """Whole elapsed 24-hour periods from ``start`` to ``end`` (23:00 -> 01:00 is 0)."""
     return F.timestamp_diff("DAY", start, end)

@@ -46,14 +46,13 @@ def category_totals(series: DataFrame, threshold: int = MAJOR_THRESHOLD) -> Data
                     (F.col("_total") >= F.lit(threshold)).alias("is_major")))
 
 
-def feature_rows(series: DataFrame, threshold: int = MAJOR_THRESHOLD) -> DataFrame:
-    """Series rows of major categories with standardised previous sales, year and month.
-
-    Means and population deviations are scalar aggregates over the kept rows
-    (a deviation of 0 divides by 1).
-    """
+def _major_rows(series: DataFrame, threshold: int) -> DataFrame:
     majors = category_totals(series, threshold).where("is_major").select("category")
-    kept = series.join(majors, "category", "left_semi")
+    return series.join(majors, "category", "left_semi")
+
+
+def _standardised(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """``rows`` with previous sales, year and month scaled by their means and population deviations in ``kept``."""
     stats = kept.select(F.struct(
         *[F.avg(c).alias(f"m_{c}") for c in ("previous_month_sales", "year", "month_of_year")],
         *[F.stddev_pop(c).alias(f"s_{c}") for c in ("previous_month_sales", "year", "month_of_year")]
@@ -63,13 +62,37 @@ def feature_rows(series: DataFrame, threshold: int = MAJOR_THRESHOLD) -> DataFra
         sd = stats[f"s_{c}"]
         return (F.col(c).cast("double") - stats[f"m_{c}"]) / F.when(sd == 0, F.lit(1.0)).otherwise(sd)
 
-    return kept.select("seller_id", "category", "month", "monthly_sales", "previous_month_sales",
+    return rows.select("seller_id", "category", "month", "monthly_sales", "previous_month_sales",
                        scaled("previous_month_sales").alias("scaled_previous"),
                        scaled("year").alias("scaled_year"),
                        scaled("month_of_year").alias("scaled_month"),
                        "_sales_dec")
 
 
+def feature_rows(series: DataFrame, threshold: int = MAJOR_THRESHOLD) -> DataFrame:
+    """Series rows of major categories with standardised previous sales, year and month.
+
+    Means and population deviations are scalar aggregates over the kept rows
+    (a deviation of 0 divides by 1).
+    """
+    kept = _major_rows(series, threshold)
+    return _standardised(kept, kept)
+
+
+def next_month_rows(series: DataFrame, threshold: int = MAJOR_THRESHOLD) -> DataFrame:
+    """The feature row of every series for the month after the latest one, scaled like :func:`feature_rows`.
+
+    monthly_sales, which is yet to come, holds the series' last known sales.
+    """
+    kept = _major_rows(series, threshold)
+    month = F.add_months(kept.select(F.max("month")).scalar(), 1)
+    last = (kept.groupBy(*SERIES_KEY).agg(F.max_by("_sales_dec", "month").alias("_sales_dec"))
+            .withColumn("month", month).withColumn("year", F.year("month")).withColumn("month_of_year", F.month("month"))
+            .withColumn("monthly_sales", F.col("_sales_dec").cast("double"))
+            .withColumn("previous_month_sales", F.col("monthly_sales")))
+    return _standardised(last, kept)
+
+
 def split_key(df: DataFrame) -> F.Column:
     return F.concat_ws("|", "seller_id", "category", F.date_format("month", "yyyy-MM-dd"))
 

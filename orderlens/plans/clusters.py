@@ -94,7 +94,7 @@ def seller_views_from_stored(spark: SparkSession, data_dir: str, clusters_path:
     stored = spark.read.parquet(clusters_path)
     clusters, pairs = seller_clusters(load_wide(spark, data_dir), stored)
     return {"cluster_funnel": funnel_rows(clusters, pairs), "cluster_share": share_rows(pairs),
-            "customers_by_segment": _by_segment(pairs)}
+            "customers_by_segment": customers_in_segments(pairs)}
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def cluster_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_rows(pairs)
 
 
-def _by_segment(pairs: DataFrame) -> DataFrame:
+def customers_in_segments(pairs: DataFrame) -> DataFrame:
     return pairs.select("seller_id", "customer_id", *MEASURES, "r_score", "f_score", "m_score",
                         "cluster", F.col("cluster_label").alias("segment"))
 
@@ -160,7 +160,7 @@ def _by_segment(pairs: DataFrame) -> DataFrame:
 def customers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's customers with RFM values, scores, cluster and cluster name (segment)."""
     _, pairs = _seller_clustered(spark, data_dir)
-    return _by_segment(pairs)
+    return customers_in_segments(pairs)
 
 
 def publish_customers_by_segment(spark: SparkSession, data_dir: str, path: str) -> None:
@@ -171,7 +171,7 @@ def publish_customers_by_segment(spark: SparkSession, data_dir: str, path: str)
 def customer_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller and segment: sorted customer ids, count, share and the recommended actions."""
     _, pairs = _seller_clustered(spark, data_dir)
-    seg = _by_segment(pairs)
+    seg = customers_in_segments(pairs)
     groups = (seg.groupBy("seller_id", "segment")
               .agg(F.count(F.lit(1)).alias("customer_count"),
                    F.array_sort(F.collect_list("customer_id")).alias("customers")))

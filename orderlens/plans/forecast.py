@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import format_money, format_percent, safe_ratio
 from ..operators import forecast, series
 from .base import load_wide
-from ..session import checkpointed
+from ..session import checkpointed, scratch_path
 
 KEY = ["seller_id", "category", "month"]
 
@@ -106,6 +106,30 @@ def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rmse_table(sales_forecast_ensemble(spark, data_dir))
 
 
+def publish_next_month_forecast(spark: SparkSession, data_dir: str, path: str, trees: int = forecast.TREES) -> None:
+    """Write next month's forecast and, as its measure, each model's error on the latest month below ``path``.
+
+    For the errors the models are fitted on the months before the latest one,
+    for the forecast on all months.
+    """
+    rows = _series(spark, data_dir)
+    known = checkpointed(series.feature_rows(rows))
+    latest = known.select(F.max("month")).scalar()
+    past = checkpointed(known.withColumn("is_test", F.col("month") == latest))
+    rmse_table(ensemble_predictions(past, trees)).write.parquet(f"{path}/errors")
+    split = checkpointed(known.withColumn("is_test", F.lit(False))
+                         .unionByName(series.next_month_rows(rows).withColumn("is_test", F.lit(True))))
+    (ensemble_predictions(split, trees).withColumnRenamed("monthly_sales", "last_sales")
+     .select(*KEY, "last_sales", *[f"pred_{kind}" for kind in forecast.KINDS], "ensemble").write.parquet(f"{path}/forecast"))
+
+
+def next_month_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's sales of every seller and major category, by each learner and their mean."""
+    path = scratch_path(spark, "next-month")
+    publish_next_month_forecast(spark, data_dir, path)
+    return spark.read.parquet(f"{path}/forecast")
+
+
 def sales_report(features: DataFrame, top: int = 10) -> DataFrame:
     """Per seller: top categories by historical sales, then one 'Other' row (position top+1)."""
     per = (features.groupBy("seller_id", "category").agg(F.sum("_sales_dec").alias("_total")))

@@ -63,3 +63,40 @@ def ingest_exports(spark: SparkSession, exports: dict[str, str], out_dir: str |
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+INTEGER_REGEX = r"^[+-]?[0-9]+\z"
+NUMBER_REGEX = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+KIND_TYPES = {"integer": "bigint", "number": "double", "other": "string"}
+
+
+def column_kinds(texts: DataFrame) -> DataFrame:
+    """(column_name, rows, missing, kind) of a table whose columns are all text, in one pass over all rows.
+
+    ``integer`` columns hold whole numbers of at most 64 bits, ``number``
+    columns decimal numbers; dates, other texts and columns without a value are
+    ``other``.  Missing-value spellings don't count as values.
+    """
+    def summary(name: str) -> F.Column:
+        value = null_if_token(F.col(f"`{name}`"))
+        whole = F.when(value.isNotNull(), value.rlike(INTEGER_REGEX) & value.try_cast("bigint").isNotNull())
+        kind = F.when(F.every(whole), "integer").when(F.every(value.rlike(NUMBER_REGEX)), "number").otherwise("other")
+        return F.struct(F.lit(name).alias("column_name"), F.count(F.lit(1)).alias("rows"),
+                        F.count_if(value.isNull()).alias("missing"), kind.alias("kind"))
+    return texts.agg(F.array(*[summary(c) for c in texts.columns]).alias("c")).select(F.inline("c"))
+
+
+def load_inferred(spark: SparkSession, exports: dict[str, str], out_dir: str) -> DataFrame:
+    """Store every export (table name -> path) as Parquet with column types taken from its contents.
+
+    Returns (table_name, column_name, rows, missing, kind).
+    """
+    found = []
+    for name, path in exports.items():
+        texts = spark.read.options(**CSV_OPTIONS).csv(path)
+        texts = texts.toDF(*[c.lstrip("\ufeff") for c in texts.columns])
+        kinds = column_kinds(texts).collect()
+        texts.select(*[null_if_token(F.col(f"`{k.column_name}`")).cast(KIND_TYPES[k.kind]).alias(k.column_name) for k in kinds]) \
+            .write.parquet(f"{out_dir.rstrip('/')}/{name}")
+        found += [(name, *k) for k in kinds]
+    return spark.createDataFrame(found, "table_name string, column_name string, rows long, missing long, kind string")

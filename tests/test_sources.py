@@ -3,7 +3,7 @@
 import datetime as dt
 import decimal
 
-from orderlens.sources.csv import ingest_exports, read_csv_table
+from orderlens.sources.csv import ingest_exports, load_inferred, read_csv_table
 from orderlens.sources.tables import read_checked, read_table
 
 
@@ -45,3 +45,11 @@ def test_declared_and_checked_reads_agree(spark, sf_small):
         assert a.exceptAll(b).isEmpty()
     price = read_table(spark, sf_small, "order_lines").first().price
     assert isinstance(price, decimal.Decimal)
+
+
+def test_types_from_contents(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('\ufeffwhole,part,big,text,none\n1,12.00,1,"a\n1",\nNA,-3e2,99999999999999999999,2,null\n', encoding="utf-8")
+    found = load_inferred(spark, {"t": str(tmp_path / "in.csv")}, str(tmp_path / "out")).collect()
+    assert [(r.column_name, r.rows, r.missing, r.kind) for r in found] == [
+        ("whole", 2, 1, "integer"), ("part", 2, 0, "number"), ("big", 2, 0, "number"), ("text", 2, 0, "other"), ("none", 2, 2, "other")]
+    assert [t for _, t in spark.read.parquet(str(tmp_path / "out" / "t")).dtypes] == ["bigint", "double", "double", "string", "string"]
