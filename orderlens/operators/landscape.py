@@ -12,7 +12,8 @@
   layout (out-of-sample Guttman updates, vectorised per Arrow batch).
 * The surface interpolates heights on a regular grid by inverse squared
   distance over the points within a fixed number of grid cells; every point
-  feeds a bounded set of cells, so no grid x points product is formed.
+  feeds a bounded set of cells, so no grid x points product is formed.  Nodes
+  without a point in reach use the means of whole blocks of cells.
 """
 
 from __future__ import annotations
@@ -149,8 +150,10 @@ def surface(points: DataFrame, grid: int = GRID, radius: int = RADIUS_CELLS) ->
     """Heights on a grid x grid lattice over the extent of (x, y, z) points.
 
     Inverse squared distance weighting over the points within ``radius`` cells
-    of a node; a node on a point takes that point's height; nodes with no point
-    in reach are null.  Columns: gx, gy (0-based), x, y, z.
+    of a node; a node on a point takes that point's height.  For a node with no
+    point in reach, the points of each block of ``radius`` x ``radius`` cells
+    count as their mean, so that at most (grid / radius + 1)**2 values are used.
+    Columns: gx, gy (0-based), x, y, z.
     """
     ext = points.select(F.struct(F.min("x").alias("x0"), F.max("x").alias("x1"),
                                  F.min("y").alias("y0"), F.max("y").alias("y1"))).scalar()
@@ -175,6 +178,13 @@ def surface(points: DataFrame, grid: int = GRID, radius: int = RADIUS_CELLS) ->
                     F.avg(F.when(F.col("_exact"), F.col("z"))).alias("_z0")))
     nodes = (points.sparkSession.range(grid).select(F.col("id").cast("int").alias("gx"))
              .withColumn("gy", F.explode(F.sequence(F.lit(0), F.lit(grid - 1)))))
-    z = F.coalesce(F.col("_z0"), F.col("_wz") / F.col("_w"))
+    blocks = (points.where(F.col("z").isNotNull()).groupBy(F.floor(cx / radius), F.floor(cy / radius))
+              .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.avg("z").alias("z"), F.count(F.lit(1)).alias("n"))
+              .agg(F.collect_list(F.struct("x", "y", "z", "n"))).scalar())
+    weight = lambda b: b["n"] / ((b["x"] - F.col("x")) ** 2 + (b["y"] - F.col("y")) ** 2)
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    far = F.try_divide(total(F.transform("_blocks", lambda b: b["z"] * weight(b))), total(F.transform("_blocks", weight)))
+    z = F.coalesce(F.col("_z0"), F.col("_wz") / F.col("_w"), F.when(F.col("_w").isNull(), far))
     return (nodes.join(contrib, ["gx", "gy"], "left")
-            .select("gx", "gy", node_x.alias("x"), node_y.alias("y"), z.alias("z")))
+            .withColumns({"x": node_x, "y": node_y, "_blocks": blocks})
+            .select("gx", "gy", "x", "y", z.alias("z")))

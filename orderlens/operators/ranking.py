@@ -74,10 +74,33 @@ def equal_rank_scores(df: DataFrame, measures: dict[str, str], key: str, n: int,
     return out
 
 
-def key_prefix_number(key: Column, width: int = 7) -> Column:
-    """A LONG that orders like the first ``width`` UTF-8 bytes of the key text."""
-    hexed = F.rpad(F.hex(F.substring(F.encode(key, "UTF-8"), 1, width)), 2 * width, "0")
-    return F.conv(hexed, 16, 10).cast("long")
+def key_cuts(df: DataFrame, key: str, groups: dict[tuple, tuple[Column, int]], tolerance: int) -> dict[tuple, str]:
+    """For each group (condition, wanted number of rows) a text up to which about that many of its keys lie.
+
+    A text compares with equally long beginnings of keys.  It grows by two
+    characters a round until the keys that begin with it are ``tolerance`` or
+    fewer, however long the beginnings are that keys share; each round counts
+    for all groups in one pass and returns one row per next two characters.
+    """
+    open_, found, at = {g: ("", wanted) for g, (_, wanted) in groups.items()}, {}, 1
+    while open_:
+        order = list(open_)
+        step = F.substring(key, at, 2).alias("step")
+        inside = [F.when(groups[g][0] & F.col(key).startswith(open_[g][0]), F.struct(F.lit(i).alias("g"), step))
+                  for i, g in enumerate(order)]
+        rows = df.select(F.inline(F.array_compact(F.array(*inside)))).groupBy("g", "step").count().collect()
+        for i, g in enumerate(order):
+            begin, wanted = open_.pop(g)
+            for _, step, count in sorted(tuple(r) for r in rows if r["g"] == i):
+                if wanted <= count:
+                    if count <= tolerance or wanted == count or not step:
+                        found[g] = begin + step
+                    else:
+                        open_[g] = (begin + step, wanted)
+                    break
+                wanted -= count
+        at += 2
+    return found
 
 
 def approx_equal_rank_scores(df: DataFrame, measures: dict[str, str], key: str,
@@ -89,8 +112,8 @@ def approx_equal_rank_scores(df: DataFrame, measures: dict[str, str], key: str,
     floor(1 + k (n - 1) / buckets) ranks (by value, then key) at or below k.  The
     approximation takes the cut value from a quantile sketch, counts exactly how
     many rows lie below and at it, and when the boundary falls inside that tie
-    group cuts the group again by an approximate quantile of the key's numeric
-    prefix.  Three aggregation passes, each returning a few numbers.
+    group cuts the group again by the beginnings of its keys, to a ten-thousandth
+    of all rows.  Every aggregation pass returns a few numbers.
     """
     n = df.count()
     fracs = [k / buckets for k in range(1, buckets)]
@@ -103,20 +126,14 @@ def approx_equal_rank_scores(df: DataFrame, measures: dict[str, str], key: str,
                          for m in measures for k, v in enumerate(cuts[m])],
                        *[F.count_if(F.col(m).cast("double") == F.lit(v)).alias(f"{m}_eq{k}")
                          for m in measures for k, v in enumerate(cuts[m])]).first()
-    prefix = key_prefix_number(F.col(key))
     splits = {}
     for m in measures:
         for k, v in enumerate(cuts[m]):
             below, ties = count_row[f"{m}_lt{k}"], count_row[f"{m}_eq{k}"]
             keep = math.floor(1 + (k + 1) * (n - 1) / buckets)
             if ties and below < keep < below + ties:
-                splits[(m, k)] = (keep - below) / ties
-    key_cuts = {}
-    if splits:
-        row = df.agg(*[F.percentile_approx(F.when(F.col(m).cast("double") == F.lit(cuts[m][k]), prefix),
-                                           frac, accuracy).alias(f"{m}_{k}")
-                       for (m, k), frac in splits.items()]).first()
-        key_cuts = {mk: int(row[f"{mk[0]}_{mk[1]}"]) for mk in splits}
+                splits[(m, k)] = (F.col(m).cast("double") == F.lit(v), keep - below)
+    ends = key_cuts(df, key, splits, max(1, n // 10_000))
     out = df
     for m, score in measures.items():
         value = F.col(m).cast("double")
@@ -124,8 +141,9 @@ def approx_equal_rank_scores(df: DataFrame, measures: dict[str, str], key: str,
         for k, v in enumerate(cuts[m]):
             below, ties = count_row[f"{m}_lt{k}"], count_row[f"{m}_eq{k}"]
             keep = math.floor(1 + (k + 1) * (n - 1) / buckets)
-            if (m, k) in key_cuts:
-                is_above = (value > v) | ((value == v) & (prefix > F.lit(key_cuts[(m, k)])))
+            if (m, k) in ends:
+                end = ends[(m, k)]
+                is_above = (value > v) | ((value == v) & (F.substring(key, 1, len(end)) > F.lit(end)))
             elif ties and keep <= below:
                 is_above = value >= v
             else:

@@ -137,8 +137,8 @@ def test_landscape_and_dashboard(spark, sf_small):
     assert np.isfinite(points[["x", "y"]].to_numpy()).all()
     surface = landscape.landscape_surface(spark, sf_small).toPandas()
     assert len(surface) == 100 * 100
-    z = surface["z"].dropna()
-    assert len(z) > 0 and z.min() >= points["z"].min() - 1e-9 and z.max() <= points["z"].max() + 1e-9
+    z = surface["z"]
+    assert z.notna().all() and z.min() >= points["z"].min() - 1e-9 and z.max() <= points["z"].max() + 1e-9
     board = dashboard.seller_dashboard(spark, sf_small).toPandas()
     assert set(board["panel"]) >= {"status", "funnel", "share", "map", "landscape"}
     assert set(board.loc[board["panel"] == "status", "text"]) <= {"ok", "unknown_seller", "no_data", "no_location"}

@@ -193,3 +193,17 @@ def test_sales_report_of_a_seller_without_sales(spark):
     assert {r.share for r in report.where("seller_id = 's'").collect()} == {None}
     text = summary_text(report, F.lit(1.0)).where("seller_id = 's'").first()["summary"]
     assert "toys: $0.00 (-%)" in text
+
+
+def test_surface_reaches_nodes_far_from_all_points(spark):
+    pts = spark.createDataFrame([(0.0, 0.0, 1.0), (0.1, 0.0, 1.0), (100.0, 100.0, 3.0)], "x double, y double, z double")
+    nodes = {(r.gx, r.gy): r.z for r in landscape.surface(pts, grid=101, radius=5).collect()}
+    assert len(nodes) == 101 * 101 and all(1 - 1e-9 <= z <= 3 + 1e-9 for z in nodes.values())
+    assert nodes[20, 20] < nodes[80, 80]
+
+
+def test_approximate_ties_follow_whole_ids(spark):
+    rows = spark.createDataFrame([(f"a-long-shared-beginning-{i:04d}", 1) for i in range(1000)], "id string, v int")
+    scores = ranking.approx_equal_rank_scores(rows, {"v": "s"}, "id").orderBy("id").collect()
+    exact = ranking.equal_rank_scores(rows, {"v": "s"}, "id", 1000).orderBy("id").collect()
+    assert [r.s for r in scores] == [r.s for r in exact]
