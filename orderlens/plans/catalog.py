@@ -132,24 +132,20 @@ def seller_map(spark: SparkSession, data_dir: str) -> DataFrame:
     (seller, point); only these counted points are gathered per seller and then
     expanded back to one entry per line.
     """
-    wide = load_wide(spark, data_dir)
-    counted = (customer_routes(wide)
-               .groupBy("seller_id", "customer_lat", "customer_lng")
-               .agg(F.count(F.lit(1)).alias("_lines")))
+    located = load_wide(spark, data_dir).where(
+        F.col("seller_id").isNotNull() & F.col("seller_lat").isNotNull() & F.col("seller_lng").isNotNull())
+    own_point = [F.max("seller_lat").alias("seller_lat"), F.max("seller_lng").alias("seller_lng")]
+    counted = (located.groupBy("seller_id", "customer_lat", "customer_lng")
+               .agg(*own_point, F.count(F.lit(1)).alias("_lines")))
+    point = F.struct(F.col("customer_lat").alias("lat"), F.col("customer_lng").alias("lng"), F.col("_lines").alias("lines"))
+    known = F.col("customer_lat").isNotNull() & F.col("customer_lng").isNotNull()
     gathered = (counted.groupBy("seller_id")
-                .agg(F.array_sort(F.collect_list(F.struct(
-                    F.col("customer_lat").alias("lat"), F.col("customer_lng").alias("lng"),
-                    F.col("_lines").alias("lines")))).alias("_points")))
+                .agg(*own_point, F.array_sort(F.collect_list(F.when(known, point))).alias("_points")))
     expanded = F.flatten(F.transform(
         "_points", lambda p: F.array_repeat(F.struct(p["lat"].alias("lat"), p["lng"].alias("lng")),
                                             p["lines"].cast("int"))))
-    empty = F.array().cast("array<struct<lat:double,lng:double>>")
-    return (seller_points(wide)
-            .join(gathered, "seller_id", "left")
-            .select("seller_id",
-                    F.struct(F.col("seller_lat").alias("lat"), F.col("seller_lng").alias("lng"))
-                    .alias("seller_point"),
-                    F.coalesce(expanded, empty).alias("customer_points")))
+    return gathered.select("seller_id", F.struct(F.col("seller_lat").alias("lat"), F.col("seller_lng").alias("lng")).alias("seller_point"),
+                           expanded.alias("customer_points"))
 
 
 def seller_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:

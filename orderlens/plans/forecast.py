@@ -110,16 +110,18 @@ def publish_next_month_forecast(spark: SparkSession, data_dir: str, path: str, t
     """Write next month's forecast and, as its measure, each model's error on the latest month below ``path``.
 
     For the errors the models are fitted on the months before the latest one,
-    for the forecast on all months.
+    for the forecast on all months; Spark runs both sets of fits side by side.
     """
     rows = _series(spark, data_dir)
     known = checkpointed(series.feature_rows(rows))
     latest = known.select(F.max("month")).scalar()
     past = checkpointed(known.withColumn("is_test", F.col("month") == latest))
-    rmse_table(ensemble_predictions(past, trees)).write.parquet(f"{path}/errors")
     split = checkpointed(known.withColumn("is_test", F.lit(False))
                          .unionByName(series.next_month_rows(rows).withColumn("is_test", F.lit(True))))
-    (ensemble_predictions(split, trees).withColumnRenamed("monthly_sales", "last_sales")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        errors, coming = pool.map(lambda rows: ensemble_predictions(rows, trees), (past, split))
+    rmse_table(errors).write.parquet(f"{path}/errors")
+    (coming.withColumnRenamed("monthly_sales", "last_sales")
      .select(*KEY, "last_sales", *[f"pred_{kind}" for kind in forecast.KINDS], "ensemble").write.parquet(f"{path}/forecast"))
 
 

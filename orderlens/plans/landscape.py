@@ -58,7 +58,7 @@ def seller_space(wide: DataFrame, idf: DataFrame, params) -> DataFrame:
 
 def category_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: term weights of its English name plus standardised mean price and freight."""
-    vectors, _, _ = category_space(load_wide(spark, data_dir))
+    vectors, _, _ = category_space(narrow(load_wide(spark, data_dir), *SPACE_COLUMNS[1:]))
     return vectors
 
 

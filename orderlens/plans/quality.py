@@ -56,10 +56,10 @@ def primary_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         df = read_table(spark, data_dir, table)
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
         whole = F.struct(*[F.col(c) for c in df.columns])
-        frames.append(df.where(present)
-                      .groupBy(*key)
-                      .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(whole).alias("distinct_rows"))
-                      .where(F.col("rows") > 1)
+        # Only keys are shuffled to find the repeated ones; whole rows are compared for those alone.
+        repeated = df.where(present).groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+        frames.append(df.join(repeated, key)
+                      .groupBy(*key, "rows").agg(F.count_distinct(whole).alias("distinct_rows"))
                       .select(F.lit(table).alias("table_name"), _key_value(key).alias("key_value"),
                               "rows", "distinct_rows"))
     return _union(frames)
