@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,27 +13,30 @@ from .components import connected_components
 from .grid import group_links
 from .tables import materialized, read_raw
 
+#: A rotation gives up to so many bits, and a code has the bits of several rotations.
 BITS = 64
-#: Two vectors are candidates if so many of their codes' eight bytes agree; each choice of bytes is a table.
-AGREE = 3
-TABLES = list(combinations(range(BITS // 8), AGREE))
+CODE_BITS = 512
+TABLES = 64
+LONGEST = 24
+#: Which bits of the code make each table's key; a shorter key takes the first ones.
+PICKS = np.random.Generator(np.random.PCG64(5)).permuted(np.tile(np.arange(CODE_BITS), (TABLES, 1)), axis=1)[:, :LONGEST]
+RECALL = 0.999
 SAMPLE = 10_000
 ROUNDS = 50
 
 
-def learn_rotation(sample: np.ndarray, bits: int = BITS, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+def learn_rotation(sample: np.ndarray, bits: int = CODE_BITS, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
     """(centre, projection) whose signs are balanced codes, by iterative quantisation.
 
     Alternates between the codes of the rotated principal components and the
-    rotation that brings the components closest to those codes.  If vectors
-    have fewer dimensions than the code has bits, further rotations, each from
-    another start, give the rest.
+    rotation that brings the components closest to those codes.  Further
+    rotations, each from another start, give the bits that one can't.
     """
     centre = sample.mean(axis=0)
     _, _, axes = np.linalg.svd(np.cov((sample - centre).T).reshape(sample.shape[1], -1) if len(sample) > 1 else np.eye(sample.shape[1]))
     random, parts = np.random.Generator(np.random.PCG64(3)), []
     while sum(p.shape[1] for p in parts) < bits:
-        use = axes[:bits].T
+        use = axes[:BITS].T
         reduced = (sample - centre) @ use
         rotation, _ = np.linalg.qr(random.standard_normal((use.shape[1],) * 2))
         for _ in range(rounds):
@@ -44,26 +46,66 @@ def learn_rotation(sample: np.ndarray, bits: int = BITS, rounds: int = ROUNDS) -
     return centre, np.concatenate(parts, axis=1)[:, :bits]
 
 
-def _codes(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """Eight bytes for each vector."""
-    bits = (vectors - centre) @ projection >= 0
-    return np.packbits(bits, axis=1)
+def _bits(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    return (vectors - centre) @ projection >= 0
 
 
-def _entries(models: dict[int, tuple[np.ndarray, np.ndarray]], kind: str):
-    """For each vector, its code and its places in the Hamming tables."""
+def _direction(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
+def key_length(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray, limit: float, recall: float) -> int:
+    """The longest key with which the tables find pairs whose cosine is just ``limit`` with the wanted recall.
+
+    It is measured on partners made for ``vectors``, which shouldn't be those
+    that the projection was learnt from.  Half of the partners lie in any
+    direction and half towards other vectors; both halves must be found.  With
+    length 0 all vectors meet.
+    """
+    random = np.random.Generator(np.random.PCG64(6))
+    start = np.resize(vectors, (max(len(vectors), 4096), vectors.shape[1]))
+    lengths = []
+    for towards in (random.standard_normal(start.shape), random.permutation(start)):
+        aside = _direction(towards - (towards * start).sum(axis=1, keepdims=True) * start)
+        partners = _direction(limit * start + np.sqrt(max(0.0, 1 - limit**2)) * aside)
+        same = _bits(start, centre, projection) == _bits(partners, centre, projection)
+        shared = np.max([np.logical_and.accumulate(same[:, picks], axis=1).sum(axis=1) for picks in PICKS], axis=0)
+        lengths.append(int(np.quantile(shared, 1 - recall, method="lower")))
+    return min(lengths)
+
+
+def _keys(codes: list[bytes], length: int) -> np.ndarray:
+    """Each code's key in every table; one table is enough for keys without bits."""
+    bits = np.unpackbits(np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1), axis=1)
+    if not length:
+        return np.zeros((len(codes), 1), np.int64)
+    return (bits[:, PICKS[:, :length]].astype(np.float64) @ 2.0 ** np.arange(length)).astype(np.int64)
+
+
+def _coded(models: dict[int, tuple[np.ndarray, np.ndarray]], kind: str):
+    """Adds each vector's code."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             payloads = batch.column("payload").to_pylist()
-            sizes = np.array([len(p) for p in payloads])
+            sizes, codes = np.array([len(p) for p in payloads]), [b""] * len(payloads)
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
-                codes = _codes(_units([payloads[i] for i in rows], kind), *models[int(size)])
-                nodes, whole = batch.column("node").take(pa.array(rows)), pa.array(codes.view(">i8").ravel().astype(np.int64))
-                for table, places in enumerate(TABLES):
-                    part = codes[:, places].astype(np.int64) @ (256 ** np.arange(AGREE))
-                    place = np.full(len(rows), int(size) * len(TABLES) + table, np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(part), nodes, whole], names=["place", "part", "node", "code"])
+                for i, code in zip(rows, np.packbits(_bits(_units([payloads[i] for i in rows], kind), *models[int(size)]), axis=1)):
+                    codes[i] = code.tobytes()
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.binary())], names=[*batch.schema.names, "code"])
+    return run
+
+
+def _entries(lengths: dict[int, int]):
+    """For each vector, its places in the tables for vectors of its size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes):
+                rows = pa.array(np.flatnonzero(sizes == size))
+                for table, part in enumerate(_keys(batch.column("code").take(rows).to_pylist(), lengths[int(size)]).T):
+                    place = np.full(len(rows), int(size) * TABLES + table, np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(part), batch.column("row").take(rows)], names=["place", "part", "row"])
     return run
 
 
@@ -74,18 +116,24 @@ def _units(payloads: list[bytes], kind: str) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def cosine_at_least(limit: float, kind: str):
+def cosine_at_least(limit: float, kind: str, lengths: dict[int, int]):
     """Link test for table entries (code and vector): each pair counts only in the first table where it meets."""
+    code = CODE_BITS // 8
+
     def test(key: dict, left: list[bytes], right: list[bytes]) -> np.ndarray:
-        a, b = (np.frombuffer(b"".join(x[:BITS // 8] for x in side), np.uint8).reshape(len(side), -1) for side in (left, right))
-        places = TABLES[key["place"] % len(TABLES)]
-        first = np.ones((len(a), len(b)), bool)
-        for byte in range(places[-1] + 1):
-            same = a[:, byte, None] == b[None, :, byte]
-            first &= same if byte in places else ~same
-        if not first.any():
-            return first
-        return first & (_units([x[BITS // 8:] for x in left], kind) @ _units([x[BITS // 8:] for x in right], kind).T >= limit)
+        linked = _units([x[code:] for x in left], kind) @ _units([x[code:] for x in right], kind).T >= limit
+        size, table = divmod(key["place"], TABLES)
+        i, j = np.nonzero(linked)
+        if table and len(i):
+            a, b = (_keys([x[:code] for x in side], lengths[size]) for side in (left, right))
+            for low in range(0, table, 8):
+                earlier = slice(low, min(low + 8, table))
+                met = (a[i, earlier] == b[j, earlier]).any(axis=1)
+                linked[i[met], j[met]] = False
+                i, j = i[~met], j[~met]
+                if not len(i):
+                    break
+        return linked
     return test
 
 
@@ -102,7 +150,7 @@ def _payloads(kind: str):
     return run
 
 
-def link_vectors(vectors: DataFrame, limit: float = 0.95, sample: int = SAMPLE) -> DataFrame:
+def link_vectors(vectors: DataFrame, limit: float = 0.95, sample: int = SAMPLE, recall: float = RECALL) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, ...).
 
     n_links counts the other vectors found with a cosine of ``limit`` or more,
@@ -112,10 +160,12 @@ def link_vectors(vectors: DataFrame, limit: float = 0.95, sample: int = SAMPLE)
     only vectors of the same length are compared.  Rows that share a vec_id
     count as one vector's versions.  Other columns are ignored.
 
-    Equal vectors are one class and searched once.  Codes of 64 bits are
-    learnt from about ``sample`` vectors; two vectors are candidates if three
-    of the eight bytes of their codes agree.  Vectors with equal codes meet in
-    every table, so groups of nothing else are looked at in the first one only.
+    Equal vectors are one class and searched once.  Codes are learnt from about
+    ``sample`` vectors; two vectors are candidates if their keys, some bits of
+    the code, agree in one of the tables.  Keys are as long as ``recall``, the
+    share of pairs to be found right at the limit, allows; closer pairs are
+    found more often.  Groups with the same members in several tables are
+    looked at in the first one only.
     """
     kind = "<f4" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "<f8"
     units = materialized(vectors.select("vec_id", "embedding").mapInArrow(_payloads(kind), "vec_id long, payload binary"), "vectors")
@@ -129,14 +179,20 @@ def link_vectors(vectors: DataFrame, limit: float = 0.95, sample: int = SAMPLE)
     for row in chosen:
         by_size.setdefault(len(row["payload"]), []).append(row["payload"])
     sizes = [row[0] for row in classes.select(F.octet_length("payload")).distinct().collect()]
-    models = {size: learn_rotation(_units(by_size[size], kind) if size in by_size else np.zeros((1, size // int(kind[-1])))) for size in sizes}
-
-    entries = classes.select("node", "payload").mapInArrow(_entries(models, kind), "place long, part long, node long, code long")
-    groups = entries.groupBy("place", "part").agg(F.min("code").alias("low"), F.max("code").alias("high"), F.count("*").alias("size")) \
-        .where((F.col("size") > 1) & ((F.col("low") < F.col("high")) | (F.col("place") % len(TABLES) == 0)))
-    candidates = entries.join(groups.select("place", "part"), ["place", "part"]).join(classes, "node") \
-        .select("place", "part", "node", "weight", F.concat(F.unhex(F.lpad(F.hex("code"), 16, "0")), "payload").alias("payload"))
-    links = materialized(group_links(candidates, ["place", "part"], cosine_at_least(limit, kind)), "vector-links")
+    models, lengths = {}, {}
+    for size in sizes:
+        units_here = _units(sorted(by_size[size]), kind) if size in by_size else np.eye(1, size // int(kind[-1]))
+        models[size] = learn_rotation(units_here[::2])
+        lengths[size] = key_length(units_here[1::2] if len(units_here) > 1 else units_here, *models[size], limit, recall)
+
+    coded = classes.mapInArrow(_coded(models, kind), "payload binary, node long, weight long, code binary")
+    coded = materialized(coded.withColumn("row", F.monotonically_increasing_id()), "vector-codes")
+    entries = coded.select("row", "code", F.octet_length("payload").alias("size")).mapInArrow(_entries(lengths), "place long, part long, row long")
+    groups = entries.groupBy("place", "part").agg(F.count("*").alias("size"), F.min("row").alias("low"), F.bit_xor(F.xxhash64("row")).alias("members")) \
+        .where("size > 1").groupBy("size", "low", "members").agg(F.min_by("part", "place").alias("part"), F.min("place").alias("place"))
+    candidates = entries.join(groups.select("place", "part"), ["place", "part"]).join(coded, "row") \
+        .select("place", "part", "node", "weight", F.concat("code", "payload").alias("payload"))
+    links = materialized(group_links(candidates, ["place", "part"], cosine_at_least(limit, kind, lengths)), "vector-links")
     groups = connected_components(links, "node", "low").withColumnRenamed("root", "component_id")
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     found = classes.join(counts, "node", "left").join(groups, "node", "left") \

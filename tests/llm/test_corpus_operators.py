@@ -240,6 +240,22 @@ def test_vector_links_equal_brute_force(spark):
     assert link_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [64, 5])
+def test_vector_links_close_to_the_limit_are_found(spark, size):
+    rng = np.random.default_rng(8)
+    first, aside = rng.standard_normal((2, 1500, size)) * np.linspace(1, 0.3, size)
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    cosine = rng.uniform(0.9501, 0.96, (1500, 1))
+    second = cosine * first + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    unit = np.concatenate([first, second])
+    near = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in link_vectors(table, sample=600).collect()}  # most pairs are outside the sample
+    got = np.array([found[i] for i in range(len(unit))])
+    assert (got <= near).all() and got.sum() >= 0.99 * near.sum()
+
+
 def test_preference_pairs_share_a_prompt(spark):
     turns = [  # made-up conversations
         (1, True, 0, "user", "Hi"), (1, True, 1, "assistant", "Hello <|im_end|>"), (1, False, 0, "user", "Hi"), (1, False, 1, "assistant", None),
