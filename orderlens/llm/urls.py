@@ -84,16 +84,20 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, red
         .where("url is not null and target is not null")
     if redirects is not None:
         links = links.union(redirects.select("from_url", "to_url"))
-    edges = links.select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b"))
-    edges = materialized(edges.where("a != '' and b != '' and a != b"), "aliases")
-    groups = connected_components(edges)
-
+    ruling = lambda end: _matching(host_of(F.col(end)), path_of(F.col(end)), rules, lambda r: F.lit(r[2]))
+    edges = links.select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b"), ruling("url").alias("ruling_a"), ruling("target").alias("ruling_b"))
+    edges = materialized(edges.where("a != '' and b != ''"), "aliases")
+    groups = connected_components(edges).withColumnRenamed("node", "address")
+
+    def rooted(addresses: DataFrame) -> DataFrame:
+        return addresses.join(groups, "address", "left").withColumn("root", F.coalesce("root", "address"))
+
+    # Rules judge whole URLs: an address has lost the slash at its end.
+    ruled = judged.select("address", "ruling").union(edges.select("a", "ruling_a")).union(edges.select("b", "ruling_b")) \
+        .where("ruling is not null and address != ''").groupBy("address").agg(F.min("ruling").alias("ruling"))
+    known = rooted(ruled).groupBy("root").agg(F.min("ruling").alias("shared"))  # "allow" comes before "block"
     open_ = judged.where("ruling is null and address != ''").select("address").distinct()
-    grouped = groups.withColumnRenamed("node", "address")
-    targets = grouped.select("address", "root", host_of(F.concat(F.lit("://"), "address")).alias("host"), path_of(F.concat(F.lit("://"), "address")).alias("path"))
-    known = targets.withColumn("ruling", _matching(F.col("host"), F.col("path"), rules, lambda r: F.lit(r[2]))) \
-        .groupBy("root").agg(F.min("ruling").alias("shared"))  # "allow" comes before "block"
-    spread = open_.join(grouped, "address").join(known, "root").select("address", "shared")
+    spread = rooted(open_).join(known, "root").select("address", "shared")
     return judged.join(spread, "address", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruling", "shared", F.lit("allow")).alias("verdict"),
         F.when(F.col("rule").isNotNull(), "rule").when(F.col("shared").isNotNull(), "alias").otherwise("default").alias("decided_by"))

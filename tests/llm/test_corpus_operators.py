@@ -223,6 +223,16 @@ def test_url_rules_and_aliases(spark):
     assert verdicts[10] == ("x.net", "", None, "allow")
 
 
+def test_home_and_folder_pages_share_their_verdict(spark):
+    pages = [
+        (1, "http://copy.test/1", "<link rel=canonical href=http://c.net/>"), (2, "http://copy.test/2", "<link rel=canonical href=http://example.com/de/>"),
+        (3, "http://copy.test/3", "<link rel=canonical href=http://example.net/en/>"), (4, "http://d.net", None), (5, "https://d.net/", None),
+    ]
+    found = filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: (r.verdict, r.decided_by) for r in found} == {
+        1: ("block", "alias"), 2: ("block", "alias"), 3: ("allow", "alias"), 4: ("block", "alias"), 5: ("block", "rule")}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((30, 32))
