@@ -150,9 +150,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that aren't contaminated; of documents that share a doc_id all go if one is."""
-    bad = benchmark_hits(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that aren't contaminated, each judged by its own text, whatever its doc_id."""
+    numbered = materialized(docs.withColumn("row_here", F.monotonically_increasing_id()), "numbered-documents")
+    hits = benchmark_hits(numbered.select(F.col("row_here").alias("doc_id"), "text"), benchmark)
+    bad = hits.where("contaminated").select(F.col("doc_id").alias("row_here"))
+    return numbered.join(bad, "row_here", "left_anti").select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

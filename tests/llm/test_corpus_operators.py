@@ -178,6 +178,13 @@ def test_benchmark_hits_equal_brute_force(spark, docs, rows, nothing, pass_bytes
     assert benchmark_hits(nothing, benchmark).count() == 0
 
 
+def test_contaminated_rows_go_whatever_their_id(spark):
+    benchmark = spark.createDataFrame([("a", "jade kelp lotus")], "item_id string, text string")
+    rows = [(None, "jade kelp lotus"), (None, "reed sage"), (1, "Jade kelp lotus"), (1, "teal onyx"), (2, None)]
+    kept = without_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, "reed sage"), (1, "teal onyx"), (2, None)])
+
+
 def test_languages_on_invented_ones(spark, docs, nothing):
     rng = random.Random(2)
     sounds = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ern", "ung", "gel"]}
