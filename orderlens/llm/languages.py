@@ -52,25 +52,25 @@ def language_dictionaries(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS
 
 
 def _predictor(dictionaries: dict[str, bytes], block: int):
-    """A function from a column of texts to (language, score) of each."""
+    """A function from a column of texts to (language, score, what one byte adds to the score) of each."""
     packers = {}
     for lang, content in sorted(dictionaries.items()):
         known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         known.precompute_compress(level=LEVEL)
         packers[lang] = zstandard.ZstdCompressor(level=LEVEL, dict_data=known, write_content_size=False, write_dict_id=False).compress
 
-    def predict(text: str) -> tuple[str, float]:
+    def predict(text: str) -> tuple[str, float, float]:
         data = plain(text)
         blocks = [data[i:i + block] for i in range(0, len(data), block)]
         sizes = sorted((sum(len(pack(b)) for b in blocks), lang) for lang, pack in packers.items())
-        return sizes[0][1], 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
+        return (sizes[0][1], 1 - sizes[0][0] / sizes[1][0], 1 / sizes[1][0]) if len(sizes) > 1 else (sizes[0][1], 1.0, 0.0)
 
-    return lambda texts: [predict(text.as_py()) if lettered and packers else (UNKNOWN, 0.0)
+    return lambda texts: [predict(text.as_py()) if lettered and packers else (UNKNOWN, 0.0, 0.0)
                           for lettered, text in zip(pc.match_substring_regex(texts, r"\pL").to_pylist(), texts)]
 
 
-def _rejects(name: str, score: float, margin: float) -> bool:
-    return name == UNKNOWN or score < margin
+def _rejects(name: str, score: float, step: float, margin: float) -> bool:
+    return name == UNKNOWN or score < margin and step <= margin
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], block: int = BLOCK, margin: float = MARGIN) -> DataFrame:
@@ -79,7 +79,8 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], block: i
     The words of the whole text are compressed in blocks, once with each language's
     dictionary; the smallest total wins, and of equals the first by name.
     score is how much smaller it is than the next one, from 0 to 1.  A text is
-    rejected when that margin is too narrow.  Null texts and texts without a
+    rejected when that margin is too narrow.  Texts so short that one byte is
+    more than the margin often tie; they are kept if they have a letter.  Null texts and texts without a
     letter are ``und`` with score 0 and rejected; other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +88,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], block: i
         for batch in batches:
             found = predict(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([n for n, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64()),
+                [batch.column("doc_id"), pa.array([n for n, _, _ in found], pa.string()), pa.array([s for _, s, _ in found], pa.float64()),
                  pa.array([_rejects(*f, margin) for f in found], pa.bool_())], names=["doc_id", "lang_pred", "score", "rejected"])
 
     bound_batches(docs)
@@ -95,7 +96,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], block: i
 
 
 def keep_identified(docs: DataFrame, labelled: DataFrame, block: int = BLOCK, margin: float = MARGIN) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose language can be told; dictionaries come from ``labelled``."""
+    """The rows of ``docs``, with all columns, whose language can be told or that are too short to tell; dictionaries come from ``labelled``."""
     dictionaries = language_dictionaries(labelled)
 
     def make_test():

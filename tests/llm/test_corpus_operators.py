@@ -196,6 +196,8 @@ def test_languages_on_invented_ones(spark, docs, nothing):
     plain = identify_languages(docs.where("doc_id < 4"), dictionaries).collect()
     assert {(r.lang_pred, r.score, r.rejected) for r in plain} == {("und", 0.0, True)}
     assert keep_identified(labelled, labelled).columns == labelled.columns
+    short = spark.createDataFrame([(1, "Q"), (2, "zz"), (3, "?!"), (4, "zz " + "qxj" * 2)], "doc_id long, text string")
+    assert {r.doc_id for r in identify_languages(short, dictionaries).where("not rejected").collect()} == {1, 2, 4}
     assert identify_languages(nothing, {}).count() == 0 and language_dictionaries(labelled.limit(0)) == {}
 
 
