@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,19 +69,12 @@ def forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.fit_predict(_split(spark, data_dir), "linear")
 
 
-def ensemble_predictions(split: DataFrame, trees: int = forecast.TREES) -> DataFrame:
-    """The four learners' test predictions side by side, with their mean.
-
-    The learners are independent; their fits (each many small Spark jobs) are
-    submitted from separate threads so that Spark runs them side by side.
-    """
-    with ThreadPoolExecutor(max_workers=len(forecast.KINDS)) as pool:
-        fitted = list(pool.map(lambda kind: forecast.fit_predict(split, kind, trees), forecast.KINDS))
-    preds = [df.select(*KEY, "monthly_sales", F.col("prediction").alias(f"pred_{kind}"))
-             for kind, df in zip(forecast.KINDS, fitted)]
-    joined = reduce(lambda a, b: a.join(b.drop("monthly_sales"), KEY), preds)
-    mean = sum(F.col(f"pred_{k}") for k in forecast.KINDS) / len(forecast.KINDS)
-    return joined.withColumn("ensemble", mean)
+def ensemble_predictions(split: DataFrame, trees: int = forecast.TREES, kinds: list[str] = forecast.KINDS) -> DataFrame:
+    """The learners' test predictions side by side, with their mean."""
+    train, found = split.where(~F.col("is_test")), split.where("is_test").select(*KEY, "monthly_sales", *forecast.FEATURES)
+    for kind in kinds:
+        found = forecast.with_forecast(train, found, kind, trees, f"pred_{kind}")
+    return found.drop(*forecast.FEATURES).withColumn("ensemble", sum(F.col(f"pred_{k}") for k in kinds) / len(kinds))
 
 
 def sales_forecast_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +83,8 @@ def sales_forecast_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rmse_table(ensemble: DataFrame) -> DataFrame:
-    models = forecast.KINDS + ["ensemble"]
+    """Root mean squared error of every column pred_<learner> and of their mean."""
+    models = [c.removeprefix("pred_") for c in ensemble.columns if c.startswith("pred_")] + ["ensemble"]
     cols = {m: ("ensemble" if m == "ensemble" else f"pred_{m}") for m in models}
     agg = ensemble.agg(F.count(F.lit(1)).alias("test_rows"),
                        *[F.sqrt(F.avg((F.col(c) - F.col("monthly_sales")) ** 2)).alias(m)
@@ -106,6 +99,19 @@ def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rmse_table(sales_forecast_ensemble(spark, data_dir))
 
 
+def publish_all_learners(spark: SparkSession, data_dir: str, path: str, trees: int = forecast.TREES) -> None:
+    """Write the test predictions of three kinds of boosted trees and a neural network, and the errors of each, below ``path``."""
+    ensemble_predictions(_split(spark, data_dir), trees, forecast.ALL_KINDS).write.parquet(f"{path}/forecast")
+    rmse_table(spark.read.parquet(f"{path}/forecast")).write.parquet(f"{path}/errors")
+
+
+def sales_forecast_all_learners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of plain, histogram and symmetric boosted trees and a neural network per test row, and their mean."""
+    path = scratch_path(spark, "all-learners")
+    publish_all_learners(spark, data_dir, path)
+    return spark.read.parquet(f"{path}/forecast")
+
+
 def publish_next_month_forecast(spark: SparkSession, data_dir: str, path: str, trees: int = forecast.TREES) -> None:
     """Write next month's forecast and, as its measure, each model's error on the latest month below ``path``.
 

@@ -9,6 +9,7 @@ readers keep the version before.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 from ..operators import rfm, series
 from ..operators.denorm import write_partitioned_by_month
 from ..session import checkpointed, folder_names, scratch_path
+from ..sources.tables import Tables
 from .base import load_wide
 from .catalog import customer_routes, seller_login_lookup, seller_points
 from .clusters import MEASURES, cluster_customers, customers_in_segments, funnel_rows, seller_customers, share_rows
 from .forecast import sales_report
 from .landscape import landscape_points
+from .pages import all_seller_pages, pages_of, write_for_lookup
 
 MARKER = "_PUBLISHED"
 
@@ -39,7 +42,10 @@ TABLE_KEYS = {
     "seller_sales_report": ["seller_id", "position"],
     "seller_login_lookup": ["login_id"],
     "category_landscape": ["kind", "id"],
+    "seller_pages": ["seller_id", "panel", "label", "metric"],
 }
+#: Tables made for lookups, which repeat what others say about sellers.
+DERIVED = ["category_landscape", "seller_pages"]
 
 
 def published_folder(spark: SparkSession, path: str) -> str | None:
@@ -95,10 +101,11 @@ def write_dashboard_tables(spark: SparkSession, data_dir: str, folder: str) -> N
 
     stored("seller_locations", seller_points(wide))
     stored("seller_customer_routes", customer_routes(wide))
-    stored("seller_login_lookup", seller_login_lookup(spark, data_dir))
+    write_for_lookup(seller_login_lookup(spark, data_dir), f"{folder}/seller_login_lookup", "login_id")
     sales = checkpointed(series.monthly_series(wide))
     stored("seller_sales_report", sales_report(series.feature_rows(sales)).drop("_sales"))
     stored("category_landscape", landscape_points(wide))
+    write_for_lookup(all_seller_pages(spark, folder), f"{folder}/seller_pages", "seller_id")
 
 
 def publish_dashboard_tables(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
@@ -109,6 +116,22 @@ def publish_dashboard_tables(spark: SparkSession, data_dir: str, path: str) -> D
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, sellers and customers of each table of a freshly published version (the landscape's points left out)."""
+    """Rows, sellers and customers of each table of a freshly published version (without those made for lookups)."""
     facts = publish_dashboard_tables(spark, data_dir, scratch_path(spark, "dashboard"))
-    return facts.where(F.col("table_name") != "category_landscape")
+    return facts.where(~F.col("table_name").isin(DERIVED))
+
+
+def seller_pages(spark: SparkSession, path: str, logins: Iterable[str]) -> DataFrame:
+    """Pages of the sellers behind login names, from the newest published version below ``path``."""
+    folder = published_folder(spark, path)
+    if folder is None:
+        raise ValueError(f"nothing is published below {path}")
+    return pages_of(spark, folder, logins)
+
+
+def published_seller_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages of the first and the last login name and of one that doesn't exist, from a freshly published version."""
+    path = scratch_path(spark, "dashboard")
+    publish_dashboard_tables(spark, data_dir, path)
+    ends = Tables(spark, data_dir).seller_logins.agg(F.min("login_id"), F.max("login_id")).first()
+    return seller_pages(spark, path, [*filter(None, ends), "unknown"]).where("panel != 'landscape'")

@@ -35,12 +35,30 @@ def _clusters(wide: DataFrame) -> DataFrame:
     return checkpointed(cluster_customers(checkpointed(rfm.rfm_scores(wide))))
 
 
-def _metrics(df: DataFrame, panel: str, label: F.Column, metrics: dict[str, str]) -> DataFrame:
+def metric_rows(df: DataFrame, panel: str, label: F.Column, metrics: dict[str, str]) -> DataFrame:
     """One row for each entry of ``metrics`` (name -> column)."""
     values = [F.struct(F.lit(name).alias("metric"), F.col(col).cast("double").alias("value")) for name, col in metrics.items()]
     return df.select("seller_id", F.lit(panel).alias("panel"), label.cast("string").alias("label"), F.inline(F.array(*values)))
 
 
+def panel_rows(found: DataFrame, funnel: DataFrame, share: DataFrame, theirs: DataFrame) -> DataFrame:
+    """(seller_id, panel, label, metric, value) from sellers' status, cluster views and order lines.
+
+    ``found`` has seller_id, status, lines, seller_lat and seller_lng; the other
+    tables must only hold sellers whose status is ok.
+    """
+    customers = (theirs.dropna(subset=POINTS).groupBy("seller_id", "customer_zip_code_prefix")
+                 .agg(F.max("customer_lat").alias("lat"), F.max("customer_lng").alias("lng"), F.count(F.lit(1)).alias("lines")))
+    cluster = F.col("cluster_label")
+    return reduce(DataFrame.unionByName, [
+        metric_rows(found, "status", F.col("status"), {"lines": "lines"}),
+        metric_rows(funnel, "funnel", cluster, {c: c for c in ("all_customers", "seller_customers", "seller_ratio")}),
+        metric_rows(share, "share", cluster, {"share": "share"}),
+        metric_rows(found.where("status = 'ok'"), "seller", F.lit("point"), {"lat": "seller_lat", "lng": "seller_lng"}),
+        metric_rows(customers, "customers", F.col("customer_zip_code_prefix"), {c: c for c in ("lat", "lng", "lines")}),
+    ])
+
+
 def requested_panels(wide: DataFrame, sellers: Iterable[str]) -> DataFrame:
     """(seller_id, panel, label, metric, value) for each seller asked for.
 
@@ -58,16 +76,7 @@ def requested_panels(wide: DataFrame, sellers: Iterable[str]) -> DataFrame:
     theirs = theirs.join(F.broadcast(ok.select("seller_id")), "seller_id", "left_semi")
     clusters = _clusters(wide)
     pairs = checkpointed(seller_customers(theirs).join(clusters, "customer_id"))
-    customers = (theirs.dropna(subset=POINTS).groupBy("seller_id", "customer_zip_code_prefix")
-                 .agg(F.max("customer_lat").alias("lat"), F.max("customer_lng").alias("lng"), F.count(F.lit(1)).alias("lines")))
-    cluster = F.col("cluster_label")
-    return reduce(DataFrame.unionByName, [
-        _metrics(found, "status", F.col("status"), {"lines": "lines"}),
-        _metrics(funnel_rows(clusters, pairs), "funnel", cluster, {c: c for c in ("all_customers", "seller_customers", "seller_ratio")}),
-        _metrics(share_rows(pairs), "share", cluster, {"share": "share"}),
-        _metrics(ok, "seller", F.lit("point"), {"lat": "seller_lat", "lng": "seller_lng"}),
-        _metrics(customers, "customers", F.col("customer_zip_code_prefix"), {c: c for c in ("lat", "lng", "lines")}),
-    ])
+    return panel_rows(found, funnel_rows(clusters, pairs), share_rows(pairs), theirs)
 
 
 def publish_requested_dashboard(spark: SparkSession, data_dir: str, sellers: Iterable[str], path: str) -> None:
