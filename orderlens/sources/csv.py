@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import MISSING_VALUE_TOKENS, null_if_token
 from .schemas import SCHEMAS
@@ -46,6 +47,16 @@ def read_csv_table(spark: SparkSession, path: str, name: str,
                        for f in df.schema.fields])
 
 
+#: Column that holds a line which can't be read as a row of its table, and is null for all others.
+MALFORMED = "malformed_line"
+
+
+def read_csv_batch(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One exported table with its declared schema; lines that don't fit it come as text in :data:`MALFORMED`."""
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField(MALFORMED, T.StringType())])
+    return spark.read.schema(schema).options(**CSV_OPTIONS | {"mode": "PERMISSIVE"}).option("columnNameOfCorruptRecord", MALFORMED).csv(path)
+
+
 def ingest_exports(spark: SparkSession, exports: dict[str, str], out_dir: str | None = None) -> DataFrame:
     """Read every export of ``exports`` (table name -> path); optionally store each as Parquet.
 
