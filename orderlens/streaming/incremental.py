@@ -40,6 +40,9 @@ FINAL_BATCH = 2 ** 31 - 1
 WIDE_STREAM_COLUMNS = ["order_id", "order_item_id", "customer_id", "seller_id", "product_id",
                        "price", "freight_value", "order_purchase_timestamp",
                        "product_category_name_english", "order_purchase_year_month"]
+WIDE_STREAM_SCHEMA = ("order_id string, order_item_id int, customer_id string, seller_id string, product_id string, "
+                      "price decimal(18,2), freight_value decimal(18,2), order_purchase_timestamp timestamp_ntz, "
+                      "product_category_name_english string, order_purchase_year_month string")
 
 
 def order_and_line_stream(spark: SparkSession, data_dir: str,
@@ -96,6 +99,8 @@ class _Staging:
         return typed, lines
 
 
+CUSTOMER_TOTALS = "customer_id string, last_purchase timestamp_ntz, frequency long, monetary double"
+
 # -- per-customer purchase table ------------------------------------------------------------
 
 
@@ -114,7 +119,7 @@ def start_rfm_upsert(spark: SparkSession, data_dir: str, base: str,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert per micro-batch the customers whose orders or lines arrived in it."""
     staging = _Staging(f"{base}/staging")
-    customers = KeyedTable(f"{base}/customers", ["customer_id"])
+    customers = KeyedTable(f"{base}/customers", ["customer_id"], CUSTOMER_TOTALS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -141,7 +146,7 @@ def stream_rfm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: latest purchase, distinct orders and spend, maintained by per-batch upserts."""
     base = scratch_path(spark, "rfm-upsert")
     start_rfm_upsert(spark, data_dir, base).awaitTermination()
-    return KeyedTable(f"{base}/customers", ["customer_id"]).current(spark)
+    return KeyedTable(f"{base}/customers", ["customer_id"], CUSTOMER_TOTALS).current(spark)
 
 
 # -- wide order-line table ------------------------------------------------------------------
@@ -255,6 +260,8 @@ class WideStream:
 
     def table(self) -> DataFrame:
         """All rows; the row without a line that stood for an order is gone once the order has lines."""
+        if not any("=" in name for name in folder_names(self.spark, self.table_path)):
+            return self.spark.createDataFrame([], WIDE_STREAM_SCHEMA)
         written = self.spark.read.parquet(self.table_path)
         lines = written.where(F.col("order_item_id").isNotNull())
         empty = (written.where(F.col("order_item_id").isNull()).dropDuplicates(["order_id"])
@@ -311,7 +318,7 @@ class MonthlyCustomerMerge:
 
     def __init__(self, base: str):
         self.contrib_path = f"{base}/contributions"
-        self.customers = KeyedTable(f"{base}/customers", ["customer_id"])
+        self.customers = KeyedTable(f"{base}/customers", ["customer_id"], CUSTOMER_TOTALS)
 
     def contributions(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(CONTRIBUTION_SCHEMA).parquet(self.contrib_path)

@@ -6,9 +6,7 @@ folders resumes from the checkpoint.  Each ``stream_*`` function runs its job
 once over everything available (``availableNow``) in fresh folders below the
 shared work folder and returns the resulting table.
 
-Event-time columns are TIMESTAMP_NTZ in the tables; watermarks need TIMESTAMP,
-so the wall-clock value is read as UTC (one-day windows are then calendar days of
-the stored dates, whatever the session time zone).
+Sums are kept as amounts per micro-batch, so late rows count however late they are.
 """
 
 from __future__ import annotations
@@ -22,20 +20,16 @@ from ..session import scratch_path
 from ..sources.orders import typed_orders
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import Tables
-from .keyed import KeyedTable
+from .keyed import BATCH, KeyedTable, SummedTable
 from .sources import table_stream
 
 LINE_COLUMNS = [f.name for f in SCHEMAS["order_lines"].fields]
 LINE_KEY = ["order_id", "order_item_id"]
-LINE_LATENESS = "90 days"
-REVIEW_LATENESS = "60 days"
+REVIEW_LATENESS = "INTERVAL 60 DAYS"
 
-
-def _event_time(col: str) -> F.Column:
-    """The wall-clock value read as UTC: an instant for watermarks, whatever the session zone."""
-    c = F.col(col)
-    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-                            F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
+SELLER_TOTALS = "seller_id string, sales decimal(18,2), lines long"
+MONTHLY_SALES = "seller_id string, category string, month date, monthly_sales decimal(28,2), lines long"
+REVIEW_COUNTS = "day date, review_score int, reviews long"
 
 
 def _available_now(query_writer, checkpoint: str) -> StreamingQuery:
@@ -76,7 +70,7 @@ def start_seller_sales_totals(spark: SparkSession, data_dir: str, table_path: st
     totals = (lines.dropDuplicates(LINE_KEY).groupBy("seller_id")
               .agg(F.sum("price").cast("decimal(18,2)").alias("sales"),
                    F.count(F.lit(1)).alias("lines")))
-    table = KeyedTable(table_path, ["seller_id"])
+    table = KeyedTable(table_path, ["seller_id"], SELLER_TOTALS)
     writer = totals.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: table.write_batch(batch, batch_id))
     return _available_now(writer, checkpoint)
@@ -86,88 +80,93 @@ def stream_seller_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: running sales total (DECIMAL) and distinct line count from the line stream."""
     base = scratch_path(spark, "seller-totals")
     start_seller_sales_totals(spark, data_dir, f"{base}/table", f"{base}/checkpoint").awaitTermination()
-    return KeyedTable(f"{base}/table", ["seller_id"]).current(spark)
+    return KeyedTable(f"{base}/table", ["seller_id"], SELLER_TOTALS).current(spark)
 
 
 # -- running monthly sales ----------------------------------------------------------------
 
 
-def start_monthly_sales(spark: SparkSession, data_dir: str, table_path: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Monthly sales per (seller, English category, month) from the line stream.
+class MonthlySales:
+    """Monthly sales per seller and English category, added up from the line stream.
 
-    Lines are joined to the stored typed orders (purchase time) and product
-    categories, deduplicated within the 90-day lateness (older repeats are late
-    and dropped anyway), then summed in the state store; changed keys are
-    upserted every micro-batch.
+    Lines whose order isn't stored yet wait, as a small snapshot per
+    micro-batch, and are tried again with every later one.
     """
-    t = Tables(spark, data_dir)
-    orders = typed_orders(t.shop_orders).select("order_id", "order_purchase_timestamp")
-    english = product_english_names(t.catalog_products, t.category_names).select(
-        "product_id", F.col("product_category_name_english").alias("category"))
-    lines = table_stream(spark, data_dir, "order_lines", max_files_per_trigger)
-    sales = (lines.join(orders, "order_id").join(english, "product_id", "left")
-             .where(F.col("seller_id").isNotNull() & F.col("category").isNotNull()
-                    & F.col("price").isNotNull())
-             .withColumn("_et", _event_time("order_purchase_timestamp"))
-             .withWatermark("_et", LINE_LATENESS)
-             .dropDuplicates(LINE_KEY + ["_et"])
-             .groupBy("seller_id", "category",
-                      F.to_date(F.date_trunc("month", "order_purchase_timestamp")).alias("month"))
-             .agg(F.sum("price").cast("double").alias("monthly_sales"),
-                  F.count(F.lit(1)).alias("lines")))
-    table = KeyedTable(table_path, ["seller_id", "category", "month"])
-    writer = sales.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: table.write_batch(batch, batch_id))
-    return _available_now(writer, checkpoint)
+
+    def __init__(self, spark: SparkSession, data_dir: str, base: str):
+        self.spark, self.data_dir, self.base = spark, data_dir, base
+        self.sales = SummedTable(f"{base}/sales", ["seller_id", "category", "month"], MONTHLY_SALES)
+        self.waiting = KeyedTable(f"{base}/waiting", LINE_KEY, "order_id string, order_item_id int, seller_id string, product_id string, price decimal(18,2)")
+
+    def process(self, lines: DataFrame, batch_id: int) -> None:
+        t = Tables(self.spark, self.data_dir)
+        columns = ["order_id", "order_item_id", "seller_id", "product_id", "price"]
+        before = self.waiting.log(self.spark).where(F.col(BATCH) == batch_id - 1)
+        orders = typed_orders(t.shop_orders).select("order_id", "order_purchase_timestamp")
+        found = lines.select(*columns).unionByName(before.select(*columns)).join(orders, "order_id", "left").persist()
+        try:
+            self.waiting.write_batch(found.where("order_purchase_timestamp is null").select(*columns), batch_id)
+            english = product_english_names(t.catalog_products, t.category_names).select(
+                "product_id", F.col("product_category_name_english").alias("category"))
+            month = F.to_date(F.date_trunc("month", "order_purchase_timestamp")).alias("month")
+            sales = found.where("order_purchase_timestamp is not null").join(english, "product_id").dropna(subset=["seller_id", "category", "price"]) \
+                .groupBy("seller_id", "category", month).agg(F.sum("price").alias("monthly_sales"), F.count(F.lit(1)).alias("lines"))
+            self.sales.write_batch(sales, batch_id)
+        finally:
+            found.unpersist()
+
+    def start(self, max_files_per_trigger: int | None = None) -> StreamingQuery:
+        lines = table_stream(self.spark, self.data_dir, "order_lines", max_files_per_trigger).dropDuplicates(LINE_KEY)
+        return _available_now(lines.writeStream.foreachBatch(self.process), f"{self.base}/checkpoint")
+
+    def table(self) -> DataFrame:
+        return self.sales.current(self.spark).withColumn("monthly_sales", F.col("monthly_sales").cast("double"))
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running monthly sales and line counts per seller and English category."""
-    base = scratch_path(spark, "monthly-sales")
-    start_monthly_sales(spark, data_dir, f"{base}/table", f"{base}/checkpoint").awaitTermination()
-    return KeyedTable(f"{base}/table", ["seller_id", "category", "month"]).current(spark)
+    job = MonthlySales(spark, data_dir, scratch_path(spark, "monthly-sales"))
+    job.start().awaitTermination()
+    return job.table()
 
 
 # -- daily review scores ----------------------------------------------------------------
 
 
-def _daily_review_counts(spark: SparkSession, data_dir: str,
-                         max_files_per_trigger: int | None) -> DataFrame:
-    reviews = table_stream(spark, data_dir, "order_reviews", max_files_per_trigger)
-    return (reviews.withColumn("_et", _event_time("review_creation_date"))
-            .withWatermark("_et", REVIEW_LATENESS)
-            .groupBy(F.window("_et", "1 day"), F.to_date("review_creation_date").alias("day"),
-                     "review_score")
-            .agg(F.count(F.lit(1)).alias("reviews"))
-            .select("day", "review_score", "reviews"))
-
-
-def start_closed_review_days(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append each day's final review counts once the watermark has closed the day."""
-    counts = _daily_review_counts(spark, data_dir, max_files_per_trigger)
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_path)
-    return _available_now(writer, checkpoint)
-
-
-def start_review_scores_daily(spark: SparkSession, data_dir: str, table_path: str,
-                              checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Reviews per (creation day, score) in one-day event-time windows, 60 days lateness.
+class DailyReviewScores:
+    """Reviews per creation day and score, added up from the review stream.
 
-    Counts of a day are upserted while late reviews may still arrive and are
-    final once the watermark passes the day's end (its state is then dropped);
-    :func:`start_closed_review_days` writes only closed days, once each.
+    A day closes when a review created more than 60 days after it has been read.
+    Its counts then also go to the table of closed days, and again if a later
+    review changes them.
     """
-    counts = _daily_review_counts(spark, data_dir, max_files_per_trigger)
-    table = KeyedTable(table_path, ["day", "review_score"])
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: table.write_batch(batch, batch_id))
-    return _available_now(writer, checkpoint)
+
+    def __init__(self, spark: SparkSession, data_dir: str, base: str):
+        self.spark, self.data_dir, self.base = spark, data_dir, base
+        key = ["day", "review_score"]
+        self.counts = SummedTable(f"{base}/counts", key, REVIEW_COUNTS)
+        self.closed = KeyedTable(f"{base}/closed", key, REVIEW_COUNTS)
+
+    def process(self, reviews: DataFrame, batch_id: int) -> None:
+        counts = reviews.groupBy(F.to_date("review_creation_date").alias("day"), "review_score").agg(F.count(F.lit(1)).alias("reviews"))
+        self.counts.write_batch(counts, batch_id)
+        log = self.counts.log(self.spark)
+        limit = f"(max(day) filter (where {BATCH} {{}} {batch_id})) - {REVIEW_LATENESS}"
+        limits = log.agg(F.expr(limit.format("<")).cast("date").alias("before"), F.expr(limit.format("<=")).cast("date").alias("now")).first()
+        if limits["now"] is None:
+            return
+        touched = log.where(F.col(BATCH) == batch_id).select("day").distinct().withColumn("touched", F.lit(True))
+        ended = self.counts.current(self.spark, batch_id).where(F.col("day") < F.lit(limits["now"])).join(F.broadcast(touched), "day", "left")
+        newly = F.lit(True) if limits["before"] is None else F.col("day") >= F.lit(limits["before"])
+        self.closed.write_batch(ended.where(newly | F.col("touched")).drop("touched"), batch_id)
+
+    def start(self, max_files_per_trigger: int | None = None) -> StreamingQuery:
+        reviews = table_stream(self.spark, self.data_dir, "order_reviews", max_files_per_trigger)
+        return _available_now(reviews.writeStream.foreachBatch(self.process), f"{self.base}/checkpoint")
 
 
 def stream_review_scores_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily review counts per score from the review stream."""
-    base = scratch_path(spark, "review-scores")
-    start_review_scores_daily(spark, data_dir, f"{base}/table", f"{base}/checkpoint").awaitTermination()
-    return KeyedTable(f"{base}/table", ["day", "review_score"]).current(spark)
+    """Daily review counts per score from the review stream; closed days are also written to a table of their own."""
+    job = DailyReviewScores(spark, data_dir, scratch_path(spark, "review-scores"))
+    job.start().awaitTermination()
+    return job.counts.current(spark)

@@ -17,9 +17,12 @@ BATCH = "batch_id"
 
 
 class KeyedTable:
-    def __init__(self, path: str, key: list[str]):
+    """``schema`` declares the columns, the key first; only with it can a table be read before any batch has written rows."""
+
+    def __init__(self, path: str, key: list[str], schema: str | None = None):
         self.path = path.rstrip("/")
         self.key = key
+        self.schema = schema
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert ``rows`` (full new values of their keys) as micro-batch ``batch_id``."""
@@ -31,9 +34,27 @@ class KeyedTable:
         """Whether any batch has written rows; a batch without rows leaves no partition."""
         return any(name.startswith(f"{BATCH}=") for name in folder_names(spark, self.path))
 
+    def log(self, spark: SparkSession) -> DataFrame:
+        """The rows of all batches with their ``batch_id``."""
+        if self.schema is None:
+            return spark.read.parquet(self.path)
+        schema = f"{self.schema}, {BATCH} long"
+        return spark.read.schema(schema).parquet(self.path) if self.exists(spark) else spark.createDataFrame([], schema)
+
     def current(self, spark: SparkSession) -> DataFrame:
         """Latest row per key (key columns first, then the value columns)."""
-        log = spark.read.parquet(self.path)
+        log = self.log(spark)
         values = [c for c in log.columns if c not in self.key and c != BATCH]
         latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
         return log.groupBy(*self.key).agg(latest).select(*self.key, *[f"_v.{c}" for c in values])
+
+
+class SummedTable(KeyedTable):
+    """A keyed table whose batches hold amounts to add, so that nothing is too late to count."""
+
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Sums per key over all batches, or over those up to ``upto``."""
+        log = self.log(spark)
+        log = log if upto is None else log.where(F.col(BATCH) <= upto)
+        return log.groupBy(*self.key).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name)
+                                            for f in log.schema if f.name not in (*self.key, BATCH)])

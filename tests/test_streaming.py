@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.denorm import write_partitioned_by_month
 from orderlens.plans import customers, quality
+from orderlens.plans.oracle import reference_sql
+from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.tables import read_table
 from orderlens.streaming import incremental, jobs
 from orderlens.streaming.keyed import KeyedTable
@@ -127,17 +129,74 @@ def test_closed_review_days_are_final(spark, sf_small, tmp_path):
     reviews = read_table(spark, sf_small, "order_reviews")
     periods = reviews.withColumn("_p", _period(F.col("review_creation_date")))
     _write_parts(periods, str(folder / "order_reviews.parquet"), 3)
-    closed, ck = str(tmp_path / "closed"), str(tmp_path / "ck")
-    jobs.start_closed_review_days(spark, str(folder), closed, ck, max_files_per_trigger=1).awaitTermination()
-    table, ck2 = str(tmp_path / "t"), str(tmp_path / "ck2")
-    jobs.start_review_scores_daily(spark, str(folder), table, ck2, max_files_per_trigger=1).awaitTermination()
-    final = KeyedTable(table, ["day", "review_score"]).current(spark)
-    got = spark.read.parquet(closed)
+    job = jobs.DailyReviewScores(spark, str(folder), str(tmp_path / "out"))
+    job.start(max_files_per_trigger=1).awaitTermination()
+    final, got = job.counts.current(spark), job.closed.current(spark)
+    newest = reviews.agg(F.to_date(F.max("review_creation_date"))).first()[0]
+    closed = final.where(F.col("day") < F.date_sub(F.lit(newest), 60))
     assert got.count() > 0
-    assert got.exceptAll(final).isEmpty()
+    assert got.exceptAll(final).isEmpty() and closed.exceptAll(got).isEmpty() and got.exceptAll(closed).isEmpty()
     assert final.agg(F.sum("reviews")).first()[0] == reviews.count()
 
 
+def _one_by_one(spark, sf_dir, name, folder, order):
+    """A table's rows in three files, the latest first, so that later files are far behind."""
+    rows = read_table(spark, sf_dir, name)
+    parts = rows.withColumn("_p", 2 - _period(order)) if isinstance(order, F.Column) else order(rows)
+    _write_parts(parts, f"{folder}/{name}.parquet", 3)
+
+
+def test_reviews_count_however_late_and_after_a_stop(spark, sf_small, tmp_path):
+    _one_by_one(spark, sf_small, "order_reviews", tmp_path, F.col("review_creation_date"))
+    job = jobs.DailyReviewScores(spark, str(tmp_path), f"{tmp_path}/out")
+    whole, done = job.closed.write_batch, []
+
+    def stops(rows, batch_id):
+        if batch_id == 1 and not done:
+            done.append(batch_id)
+            raise RuntimeError("stopped for the test")
+        whole(rows, batch_id)
+
+    job.closed.write_batch = stops
+    with pytest.raises(Exception, match="stopped for the test"):
+        job.start(max_files_per_trigger=1).awaitTermination()
+    job.start(max_files_per_trigger=1).awaitTermination()
+    assert_same_rows(job.counts.current(spark), duck_for(sf_small), reference_sql("stream_review_scores_daily"))
+    final = job.counts.current(spark)
+    assert job.closed.current(spark).exceptAll(final).isEmpty() and job.closed.current(spark).count() > 0
+
+
+def test_monthly_sales_keep_late_lines_and_lines_before_their_order(spark, sf_small, tmp_path):
+    for name in ("buyers", "shop_sellers", "catalog_products", "category_names", "zip_points"):
+        read_table(spark, sf_small, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    orders = read_table(spark, sf_small, "shop_orders")
+    early = F.pmod(F.hash("order_id"), F.lit(2)) == 0
+    orders.where(early).write.parquet(f"{tmp_path}/shop_orders.parquet")
+    when = orders.select("order_id", (2 - _period(F.col("order_purchase_timestamp"))).alias("_p"))
+    _one_by_one(spark, sf_small, "order_lines", tmp_path, lambda rows: rows.join(when, "order_id", "left").fillna(0, ["_p"]))
+    base = f"{tmp_path}/out"
+    jobs.MonthlySales(spark, str(tmp_path), base).start(max_files_per_trigger=1).awaitTermination()
+    orders.where(~early).write.mode("append").parquet(f"{tmp_path}/shop_orders.parquet")
+    read_table(spark, sf_small, "order_lines").limit(1).write.mode("append").parquet(f"{tmp_path}/order_lines.parquet")
+    job = jobs.MonthlySales(spark, str(tmp_path), base)
+    job.start(max_files_per_trigger=1).awaitTermination()
+    assert_same_rows(job.table(), duck_for(sf_small), reference_sql("stream_monthly_sales"), rel=1e-6)
+
+
+EMPTY_JOBS = {
+    "seller_totals": jobs.stream_seller_sales_totals, "monthly_sales": jobs.stream_monthly_sales, "reviews": jobs.stream_review_scores_daily,
+    "rfm_upsert": incremental.stream_rfm_upsert, "wide": incremental.stream_wide_order_items, "monthly_merge": incremental.rfm_monthly_merge,
+}
+
+
+@pytest.mark.parametrize("name", EMPTY_JOBS)
+def test_tables_without_rows(spark, sf_small, tmp_path, name):
+    for table in SCHEMAS:
+        read_table(spark, sf_small, table).limit(0).coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+    found = EMPTY_JOBS[name](spark, str(tmp_path))
+    assert found.count() == 0 and found.dtypes == EMPTY_JOBS[name](spark, sf_small).dtypes
+
+
 def test_monthly_merge_records_applied_months(spark, sf_small, tmp_path):
     wide = customers.wide_order_items(spark, sf_small).checkpoint()
     merge = incremental.MonthlyCustomerMerge(str(tmp_path / "m"))
