@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import bound_batches, materialized, read_raw
+from .tables import bound_batches, materialized, read_raw, rows_where, unused_name
 from .words import LOWER, column_words, mix
 
 WINDOW_WORDS = 13
@@ -119,6 +119,14 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "n_words", "n_hit", "items", "items_sha256"])
 
 
+def _item_parts(benchmark: DataFrame, pass_bytes: int) -> list[DataFrame]:
+    """The items (item_id, text) in parts of about ``pass_bytes`` bytes of text."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
+    volume = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = max(1, -(-volume // pass_bytes))
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).distinct() for number in range(passes)]
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, pass_bytes: int = PASS_BYTES) -> DataFrame:
     """How much of each document (doc_id, text, ...) repeats test items (item_id, text, ...).
 
@@ -133,15 +141,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
     a larger benchmark takes several passes over the documents.
     """
     bound_batches(docs)
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
-    volume = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = max(1, -(-volume // pass_bytes))
+    parts = _item_parts(benchmark, pass_bytes)
     state = docs.select("doc_id", "text", F.lit(None).cast("array<long>").alias("runs"), F.lit(None).cast("array<string>").alias("items"))
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        more = number < passes - 1
+    for part in parts:
+        more = part is not parts[-1]
         schema = "doc_id long, " + "text string, " * more + "n_words long, runs array<long>, items array<string>"
-        state = state.mapInArrow(_scan([tuple(r) for r in part.distinct().toLocalIterator()], width, more), schema)
+        state = state.mapInArrow(_scan([tuple(r) for r in part.toLocalIterator()], width, more), schema)
         if more:
             state = materialized(state, "benchmark-pass")
     hits = state.mapInArrow(_summarise, "doc_id long, n_words long, n_hit long, items array<string>, items_sha256 string")
@@ -149,12 +154,29 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WO
         .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that aren't contaminated, each judged by its own text, whatever its doc_id."""
-    numbered = materialized(docs.withColumn("row_here", F.monotonically_increasing_id()), "numbered-documents")
-    hits = benchmark_hits(numbered.select(F.col("row_here").alias("doc_id"), "text"), benchmark)
-    bad = hits.where("contaminated").select(F.col("doc_id").alias("row_here"))
-    return numbered.join(bad, "row_here", "left_anti").select(*docs.columns)
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, pass_bytes: int = PASS_BYTES) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that aren't contaminated, each judged by its own text, whatever its doc_id."""
+    parts = _item_parts(benchmark, pass_bytes)
+    if len(parts) > 1:  # hits of several passes must be added up, which takes rows that can be found again
+        row = unused_name(docs, "row_number")
+        numbered = materialized(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+        hits = benchmark_hits(numbered.select(F.col(row).alias("doc_id"), "text"), benchmark, width, pass_bytes)
+        return numbered.join(hits.where("contaminated").select(F.col("doc_id").alias(row)), row, "left_anti").select(*docs.columns)
+    items = [tuple(r) for r in parts[0].toLocalIterator()]
+
+    def make_test():
+        searches = _searches(items, width)
+
+        def clean(words: np.ndarray, *place: np.ndarray) -> bool:
+            hit = np.zeros(len(words), bool)
+            for search in searches:
+                for first, _ in search.find(place[0], words, *place[1:]):
+                    hit[first:first + search.width] = True
+            return not hit.any() or 20 * int(hit.sum()) < len(words)
+
+        return lambda texts: [clean(words, data, starts, ends) for _, data, words, starts, ends in column_words(texts)]
+
+    return rows_where(docs, make_test)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

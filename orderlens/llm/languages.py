@@ -37,7 +37,7 @@ def language_dictionaries(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS
     by a hash of their ids, and of each an excerpt of ``excerpt`` characters at
     a place that the hash sets too.  Rows without text or language are left out.
     """
-    known = labelled.where("text is not null and lang is not null and text rlike '\\\\p{L}'")
+    known = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null and text rlike '\\\\p{L}'")
     sizes = known.groupBy("lang").agg(F.count("*").alias("rows_here"))
     random = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000_007))
     start = F.pmod(random, F.greatest(F.length("text") - excerpt, F.lit(1))).cast("int") + 1
@@ -96,7 +96,10 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], block: i
 
 
 def keep_identified(docs: DataFrame, labelled: DataFrame, block: int = BLOCK, margin: float = MARGIN) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose language can be told or that are too short to tell; dictionaries come from ``labelled``."""
+    """The rows of ``docs``, with all columns, whose language can be told or that are too short to tell.
+
+    Null texts and texts without a letter go.  Dictionaries come from ``labelled``.
+    """
     dictionaries = language_dictionaries(labelled)
 
     def make_test():

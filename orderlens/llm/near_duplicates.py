@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .grid import group_links
-from .tables import bound_batches, materialized, read_raw
+from .tables import bound_batches, materialized, read_raw, unused_name
 from .words import column_words, mix
 
 SHINGLE_WORDS = 5
@@ -158,15 +158,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
 
 
 def keep_one_of_each_group(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its group of near-duplicates.
+    """One row of ``docs``, with all its columns, of each group of near-duplicates.
 
-    Rows that can't be compared (no doc_id or no words) stay, and of exactly
-    repeated doc_ids one row stays.
+    Rows are told apart by doc_id and text together: different texts that share
+    a doc_id, or have none, are compared like any others, and of rows that
+    repeat both one stays.  Texts without words have no near-duplicates.
     """
-    found = near_duplicates(docs, similarity)
-    dropped = found.where("doc_id != group_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.where("doc_id is null"))
+    own = unused_name(docs, "own_id")
+    named = docs.withColumn(own, F.xxhash64("doc_id", "text"))
+    found = near_duplicates(named.select(F.col(own).alias("doc_id"), "text"), similarity)
+    dropped = found.where("doc_id != group_id").select(F.col("doc_id").alias(own)).distinct()
+    check = unused_name(docs, "own_check")  # a second hash, so that no row is lost to equal first ones
+    kept = named.join(dropped, own, "left_anti").withColumn(check, F.hash("doc_id", "text"))
+    return kept.dropDuplicates([own, check]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

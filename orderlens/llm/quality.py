@@ -15,7 +15,7 @@ from .words import LOWER, column_words, mix
 
 FEATURES = 1 << 16
 SAMPLE_DOCUMENTS = 4_000
-SAMPLE_BYTES = 20_000
+SAMPLE_LENGTH = 20_000
 THRESHOLD = 0.3
 
 #: Bytes reduced to their kind: a small and A capital letter (non-ASCII counts as small), 0 digit, signs as they are.
@@ -147,13 +147,14 @@ def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["pattern", "places", "times"])
 
 
-def learn_quality(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, sample_bytes: int = SAMPLE_BYTES) -> LinearScorer:
+def learn_quality(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, sample_length: int = SAMPLE_LENGTH) -> LinearScorer:
     """A scorer learnt from ``docs`` (doc_id, text, ...) alone.
 
     The labellers vote on every text, and their accuracies are estimated from
     how often each of the (at most 2**7) vote patterns occurs.  The scorer is
-    fitted to about ``sample`` texts of up to ``sample_bytes`` bytes, chosen by
-    a hash, with the probabilities that their patterns have.
+    fitted to about ``sample`` texts, chosen by a hash, with the probabilities
+    that their patterns have.  Of texts with more than ``sample_length``
+    characters it sees an excerpt of that length, at a place that the hash sets.
     """
     bound_batches(docs)
     texts = docs.select("doc_id", "text")
@@ -161,8 +162,10 @@ def learn_quality(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, sample_bytes:
     counts = {row["pattern"]: row["count"] for row in patterns.collect()}
     good = estimate_accuracies(counts)
     share = min(1.0, sample / max(sum(counts.values()), 1))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000_007)) < int(share * 1_000_000_007) + 1) \
-        .where(F.octet_length("text") <= sample_bytes).dropDuplicates(["text"]).select("text")
+    random = F.pmod(F.xxhash64("text"), F.lit(1_000_000_007))
+    start = F.pmod(random, F.greatest(F.length("text") - sample_length, F.lit(0)) + 1).cast("int") + 1
+    chosen = texts.where(random < int(share * 1_000_000_007) + 1) \
+        .select(F.substr("text", start, F.lit(sample_length)).alias("text")).dropDuplicates(["text"])
     rows, labels = [], []
     for row in chosen.mapInArrow(_sample_features, "pattern long, places binary, times binary").toLocalIterator():
         if row["pattern"] and len(row["places"]):  # where no labeller speaks up there is nothing to learn
@@ -195,7 +198,7 @@ def _scores(docs: DataFrame, scorer: LinearScorer):
 
 
 def keep_good(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs``, with all columns, that a scorer learnt from them doesn't reject."""
+    """The rows of ``docs``, with all columns, that a scorer learnt from them doesn't reject; null and wordless texts go."""
     scores = _scores(docs, learn_quality(docs))
 
     def make_test():

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import checkpointed, scratch_path
 from ..sources.tables import read_raw
 
-__all__ = ["bound_batches", "checkpointed", "materialized", "read_raw", "rows_where", "scratch_path"]
+__all__ = ["bound_batches", "checkpointed", "materialized", "read_raw", "rows_where", "scratch_path", "unused_name"]
 
 
 BATCH_BYTES = 4 << 20
@@ -28,6 +28,14 @@ def bound_batches(df: DataFrame) -> None:
         conf.set(key, str(BATCH_BYTES))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def materialized(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as compressed Parquet in the cluster's shared folder, and read back.
 
