@@ -32,17 +32,20 @@ def rfm_values(wide: DataFrame, key: str = "customer_id") -> DataFrame:
                     F.col("frequency").cast("long"), "monetary"))
 
 
-def rfm_scores(wide: DataFrame, key: str = "customer_id") -> DataFrame:
+def score_values(values: DataFrame, key: str = "customer_id") -> DataFrame:
     """RFM values plus 1-5 equal-rank scores (recency reversed: recent -> 5).
 
     The per-customer table is checkpointed once: it feeds three global ranks
     and its row count sets the buckets' limits.
     """
-    values = checkpointed(rfm_values(wide, key))
-    n = values.count()
-    scored = equal_rank_scores(values, {"recency": "r_score", "frequency": "f_score",
-                                        "monetary": "m_score"},
-                               key, n, reverse=("r_score",))
+    values = checkpointed(values)
+    return equal_rank_scores(values, {"recency": "r_score", "frequency": "f_score", "monetary": "m_score"},
+                             key, values.count(), reverse=("r_score",))
+
+
+def rfm_scores(wide: DataFrame, key: str = "customer_id") -> DataFrame:
+    """RFM values and scores per customer of the wide table."""
+    scored = score_values(rfm_values(wide, key), key)
     return scored.select(key, "recency", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 

@@ -34,16 +34,18 @@ class KeyedTable:
         """Whether any batch has written rows; a batch without rows leaves no partition."""
         return any(name.startswith(f"{BATCH}=") for name in folder_names(spark, self.path))
 
-    def log(self, spark: SparkSession) -> DataFrame:
-        """The rows of all batches with their ``batch_id``."""
+    def log(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those up to ``upto``, with their ``batch_id``."""
         if self.schema is None:
-            return spark.read.parquet(self.path)
-        schema = f"{self.schema}, {BATCH} long"
-        return spark.read.schema(schema).parquet(self.path) if self.exists(spark) else spark.createDataFrame([], schema)
+            rows = spark.read.parquet(self.path)
+        else:
+            schema = f"{self.schema}, {BATCH} long"
+            rows = spark.read.schema(schema).parquet(self.path) if self.exists(spark) else spark.createDataFrame([], schema)
+        return rows if upto is None else rows.where(F.col(BATCH) <= upto)
 
-    def current(self, spark: SparkSession) -> DataFrame:
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """Latest row per key (key columns first, then the value columns)."""
-        log = self.log(spark)
+        log = self.log(spark, upto)
         values = [c for c in log.columns if c not in self.key and c != BATCH]
         latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
         return log.groupBy(*self.key).agg(latest).select(*self.key, *[f"_v.{c}" for c in values])
@@ -54,7 +56,6 @@ class SummedTable(KeyedTable):
 
     def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """Sums per key over all batches, or over those up to ``upto``."""
-        log = self.log(spark)
-        log = log if upto is None else log.where(F.col(BATCH) <= upto)
+        log = self.log(spark, upto)
         return log.groupBy(*self.key).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name)
                                             for f in log.schema if f.name not in (*self.key, BATCH)])
