@@ -71,3 +71,24 @@ def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame
     return counts.select("seller_id", "orders", "delivered_orders", "late_orders",
                          safe_ratio(F.col("late_orders"), F.col("delivered_orders")).alias("late_share"),
                          (safe_ratio(F.col("_seconds"), F.col("delivered_orders")) / 86400).alias("mean_delivery_days"))
+
+
+def seller_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, orders and new and returning customers per seller and month, with the seller's standing in that month.
+
+    Rows are first added up per seller, month and person, so no group of raw lines has to be held together.
+    """
+    sales = F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(28,2)").alias("sales")
+    month = F.to_date(F.date_trunc("month", "order_purchase_timestamp")).alias("month")
+    people = (load_wide(spark, data_dir).where("seller_id is not null").groupBy("seller_id", month, "customer_unique_id")
+              .agg(F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"), sales)
+              .withColumn("first_month", F.min("month").over(Window.partitionBy("seller_id", "customer_unique_id"))))
+    person = F.col("customer_unique_id").isNotNull()
+    months = people.groupBy("seller_id", "month").agg(
+        F.sum("orders").alias("orders"), F.sum("lines").alias("lines"), F.sum("sales").cast("decimal(28,2)").alias("sales"),
+        F.count_if(person).alias("customers"), F.count_if(person & (F.col("month") == F.col("first_month"))).alias("new_customers"))
+    earlier = Window.partitionBy("seller_id").orderBy("month")
+    follows = F.lag("month").over(earlier) == F.add_months("month", -1)
+    before = F.when(follows, F.lag("sales").over(earlier)).otherwise(F.lit(0))
+    return months.withColumns({"sales_change": (F.col("sales") - before).cast("decimal(28,2)"),
+                               "sales_rank": F.rank().over(Window.partitionBy("month").orderBy(F.desc("sales"))).cast("long")})
