@@ -35,19 +35,19 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     preferred says to which of a pair's two conversations a turn belongs; rows
     where it or pair_id is null are left out, other columns are ignored.
     Returns pair_id, prompt_turns, prompt, chosen and rejected.  prompt is the
-    longest run of turns with equal role and text that both conversations
-    begin with, rendered once.  chosen and rejected are the turns after it as
+    longest run of turns that both conversations begin with and that read the
+    same, rendered once.  chosen and rejected are the turns after it as
     segments (text, trained): the loss is masked where trained is false.
 
     Turns are ordered by number, then role and text; null texts count as
-    empty.  If a conversation is missing or is the other one's beginning, it
+    empty, and a repeated row is a turn of its own.  If a conversation is missing or is the other one's beginning, it
     has no segments.  Turn marks inside texts are broken up.
     """
     turn = F.struct("turn", "role", "text")
     both = turns.where("pair_id is not null").groupBy("pair_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("preferred"), turn))).alias("good"),
         F.array_sort(F.collect_list(F.when(~F.col("preferred"), turn))).alias("bad"))
-    same = F.zip_with("good", "bad", lambda a, b: a.isNotNull() & b.isNotNull() & a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
+    same = F.zip_with("good", "bad", lambda a, b: a.isNotNull() & b.isNotNull() & (_heading(a) == _heading(b)) & (_body(a) == _body(b)))
     first_difference = F.array_position(same, F.lit(False))
     shared = both.withColumn("prompt_turns", F.when(first_difference > 0, first_difference - 1).otherwise(F.least(F.size("good"), F.size("bad"))).cast("int"))
     rest = lambda side: F.slice(side, F.col("prompt_turns") + 1, F.greatest(F.size(side) - F.col("prompt_turns"), F.lit(0)))

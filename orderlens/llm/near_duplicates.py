@@ -135,7 +135,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     depth = prefix_depth(similarity, recall)
     signed = materialized(texts.mapInArrow(_signatures(depth), "doc_id long, set_a long, set_b long, prefixes array<long>"), "signatures")
     wordy = signed.where("doc_id is not null and set_b is not null")
-    classes = wordy.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies"))
+    # A class may hold a large share of all rows.  Classes and their links are stored before rows are joined to them,
+    # since Spark splits a large key only in joins whose sides come straight from a shuffle.
+    classes = materialized(wordy.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies")), "text-classes")
     membership = materialized(wordy.select("doc_id", "set_a", "set_b").join(classes, ["set_a", "set_b"])
                               .select("doc_id", "copy_of", "copies"), "classes")
     chosen = membership.where("doc_id = copy_of").groupBy("doc_id").agg(F.max("copies").alias("copies"))
@@ -152,6 +154,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     counts = links.groupBy(F.col("node").alias("copy_of")).agg(F.sum("links").alias("links"))
     linked = chosen.select(F.col("doc_id").alias("copy_of"), "copies").join(counts, "copy_of", "left").join(groups, "copy_of", "left") \
         .select("copy_of", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("group_id", "copy_of").alias("group_id"))
+    linked = materialized(linked, "class-links")
     alone = signed.where("doc_id is null or set_b is null") \
         .select("doc_id", F.col("doc_id").alias("copy_of"), F.lit(0).cast("long").alias("n_links"), F.col("doc_id").alias("group_id"))
     return membership.join(linked, "copy_of").select("doc_id", "copy_of", "n_links", "group_id").union(alone)

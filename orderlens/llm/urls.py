@@ -20,6 +20,9 @@ RULES = [
 
 LINK_TAG = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 REFRESH_TAG = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
+COMMENT = r"(?s)<!--.*?-->"
+#: Where a refresh tag leads if it does so at once.
+AT_ONCE = r"(?is)\bcontent\s*=\s*[\"']?\s*0+\s*[;,]\s*url\s*=\s*[\"']?([^\"'\s>;]+)"
 #: Query parameters that name a visit, not a page.
 TRACKING = r"(?<=[?&])(utm_\w+|ref|fbclid|gclid)=[^&#]*&?"
 
@@ -53,13 +56,23 @@ def _matching(host: Column, path: Column, rules: list[tuple[str, str, str]], val
     return found
 
 
+def _without_dots(url: Column) -> Column:
+    """A URL whose path has no more steps up (..) or on the spot (.)."""
+    steps = F.split(F.regexp_extract(url, r"^[^:]*://[^/?#]*([^?#]*)", 1), "/")
+    kept = F.aggregate(steps, F.expr("cast(array() as array<string>)"), lambda path, step: F.when(step == ".", path).when(
+        step == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(1)))).otherwise(F.concat(path, F.array(step))))
+    whole = F.concat(F.regexp_extract(url, r"^[^:]*://[^/?#]*", 0), F.array_join(kept, "/"), F.regexp_extract(url, r"(?s)[?#].*$", 0))
+    return F.when(F.instr(url, "/.") > 0, whole).otherwise(url)
+
+
 def _target(tag: Column, url: Column, pattern: str) -> Column:
     """Absolute URL that a tag points to, or null."""
     link = F.trim(F.regexp_replace(F.regexp_extract(tag, pattern, 1), "&amp;", "&"))
     root = F.regexp_extract(url, r"^[^:]*://[^/?#]*", 0)
     folder = F.regexp_extract(url, r"^[^:]*://[^/?#]*(?:/[^?#]*/|/)?", 0)
-    return F.when(link == "", None).when(F.instr(link, "://") > 0, link).when(link.startswith("//"), F.concat(F.lit("http:"), link)) \
+    absolute = F.when(link == "", None).when(F.instr(link, "://") > 0, link).when(link.startswith("//"), F.concat(F.lit("http:"), link)) \
         .when(link.startswith("/"), F.concat(root, link)).otherwise(F.concat(F.rtrim(folder, F.lit("/")), F.lit("/"), link))
+    return _without_dots(absolute)
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, redirects: DataFrame | None = None) -> DataFrame:
@@ -77,10 +90,10 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, red
         .withColumn("rule", _matching(F.col("host"), F.col("path"), rules, lambda r: F.lit(r[0] + r[1]))) \
         .withColumn("ruling", _matching(F.col("host"), F.col("path"), rules, lambda r: F.lit(r[2]))) \
         .withColumn("address", address(F.col("url")))
-    url, html = F.col("url"), F.col("html")
+    url, html = F.col("url"), F.regexp_replace("html", COMMENT, "")
     links = pages.select("url", F.explode(F.array(
         _target(F.regexp_extract(html, LINK_TAG, 0), url, r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)"),
-        _target(F.regexp_extract(html, REFRESH_TAG, 0), url, r"(?is)\burl\s*=\s*[\"']?([^\"'\s>;]+)"))).alias("target")) \
+        _target(F.regexp_extract(html, REFRESH_TAG, 0), url, AT_ONCE))).alias("target")) \
         .where("url is not null and target is not null")
     if redirects is not None:
         links = links.union(redirects.select("from_url", "to_url"))

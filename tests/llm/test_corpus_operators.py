@@ -242,6 +242,17 @@ def test_home_and_folder_pages_share_their_verdict(spark):
         1: ("block", "alias"), 2: ("block", "alias"), 3: ("allow", "alias"), 4: ("block", "alias"), 5: ("block", "rule")}
 
 
+def test_only_links_that_lead_on_at_once_join_pages(spark):
+    blocked = "http://c.net/a/b"
+    pages = [  # made-up pages
+        (1, "http://p.test/1", f"<!-- <link rel=canonical href={blocked}> -->"), (2, "http://p.test/2", f'<meta http-equiv=refresh content="600; url={blocked}">'),
+        (3, "http://p.test/3", f'<meta http-equiv=refresh content="0;URL={blocked}">'), (4, "http://q.test/x/y/z", "<link rel=canonical href=../../1>"),
+        (5, "http://q.test/1", f"<link rel=canonical href={blocked}>"), (6, "http://r.test/", "<link rel=canonical href=http://c.net/../../a/./c/../b?ref=1>"),
+    ]
+    found = filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "allow", 2: "allow", 3: "block", 4: "block", 5: "block", 6: "block"}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((30, 32))
@@ -287,3 +298,5 @@ def test_preference_pairs_share_a_prompt(spark):
     assert found[2].chosen == found[2].rejected == [] and found[2].prompt_turns == 1
     assert found[3].prompt == "" and len(found[3].chosen) == 2 and found[3].rejected == []
     assert found[4].prompt == "" and found[4].chosen == []
+    alike = [(1, kind, turn, "user", text) for kind, first in ((True, None), (False, "")) for turn, text in ((0, first), (1, str(kind)))]  # made up
+    assert format_preferences(spark.createDataFrame(alike, "pair_id long, preferred boolean, turn long, role string, text string")).first().prompt_turns == 1
