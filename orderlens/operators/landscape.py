@@ -2,10 +2,10 @@
 
 * Vectors are long form (id, feature, value): term weights plus standardised
   mean price and freight.
-* Cosine similarity joins two vector tables on the feature; adaptive execution
-  broadcasts the category side when its measured size is below the broadcast
-  threshold and shuffles otherwise.  Position tables of the layout hold one
-  row per category (bounded by the reference table) and are broadcast.
+* Cosine similarity joins two vector tables on the feature.  The right one is
+  the categories' (bounded by the reference table) and is broadcast, so sellers
+  aren't shuffled by the few features that all of them share.  Position tables
+  of the layout hold one row per category and are broadcast too.
 * The category layout is metric MDS by SMACOF (Guttman transform) from a fixed
   circle start; each round is one stage whose tasks update their share of the
   points.  Sellers are then placed one by one against the fixed category
@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 
 SMACOF_MAX_ROUNDS = 300
 SMACOF_TOLERANCE = 1e-3
-SELLER_ROUNDS = 50
+#: A seller's place is found once a round moves it by less than this; the number of rounds only guards against standstill.
+SELLER_STEP = 1e-6
+SELLER_MOST_ROUNDS = 5000
 GRID = 100
 RADIUS_CELLS = 10
 
@@ -38,8 +40,11 @@ def vector_norms(vectors: DataFrame, id_col: str) -> DataFrame:
 
 
 def cosine_pairs(left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> DataFrame:
-    """(left_id, right_id, cosine) for pairs sharing a feature; zero vectors give 0."""
-    r = right.select(F.col(right_id).alias("_rid"), "feature", F.col("value").alias("_rv"))
+    """(left_id, right_id, cosine) for pairs sharing a feature; zero vectors give 0.
+
+    ``right`` must be small, like the vectors of categories: every task gets all of it.
+    """
+    r = F.broadcast(right.select(F.col(right_id).alias("_rid"), "feature", F.col("value").alias("_rv")))
     dots = (left.select(F.col(left_id).alias("_lid"), "feature", F.col("value").alias("_lv"))
             .join(r, "feature")
             .groupBy("_lid", "_rid").agg(F.sum(F.col("_lv") * F.col("_rv")).alias("_dot")))
@@ -47,7 +52,7 @@ def cosine_pairs(left: DataFrame, left_id: str, right: DataFrame, right_id: str)
     rn = vector_norms(right, right_id).withColumnRenamed(right_id, "_rid").withColumnRenamed("_norm", "_rn")
     cos = F.when((F.col("_ln") == 0) | (F.col("_rn") == 0), F.lit(0.0)).otherwise(
         F.col("_dot") / (F.col("_ln") * F.col("_rn")))
-    return (dots.join(ln, "_lid").join(rn, "_rid")
+    return (dots.join(ln, "_lid").join(F.broadcast(rn), "_rid")
             .select(F.col("_lid").alias(left_id), F.col("_rid").alias(right_id),
                     cos.alias("cosine")))
 
@@ -109,8 +114,8 @@ def smacof_layout(dissim: DataFrame, id_col: str, other_col: str,
                                  f"{id_col} string, x double, y double")
 
 
-def _place_points(centres: np.ndarray, rounds: int):
-    """Task function: out-of-sample Guttman placement of each row's point."""
+def _place_points(centres: np.ndarray, step: float):
+    """Task function: out-of-sample Guttman placement of each row's point, until it moves by less than ``step``."""
     n = centres.shape[0]
 
     def run(batches):
@@ -120,17 +125,23 @@ def _place_points(centres: np.ndarray, rounds: int):
             d = np.stack(pdf["d"].to_numpy())                        # b x n
             w = (2.0 - d) ** 2
             x = (w @ centres) / np.maximum(w.sum(axis=1, keepdims=True), 1e-12)
-            for _ in range(rounds):
-                diff = x[:, None, :] - centres[None, :, :]           # b x n x 2
+            moving = np.arange(len(x))
+            for _ in range(SELLER_MOST_ROUNDS):
+                diff = x[moving, None, :] - centres[None, :, :]      # moving x n x 2
                 r = np.sqrt((diff ** 2).sum(axis=2))
-                ratio = np.where(r > 0, d / np.where(r > 0, r, 1.0), 0.0)
-                x = (centres[None, :, :] + ratio[:, :, None] * diff).sum(axis=1) / n
+                ratio = np.where(r > 0, d[moving] / np.where(r > 0, r, 1.0), 0.0)
+                new = (centres[None, :, :] + ratio[:, :, None] * diff).sum(axis=1) / n
+                far = np.abs(new - x[moving]).max(axis=1) >= step
+                x[moving] = new
+                moving = moving[far]
+                if not len(moving):
+                    break
             yield pd.DataFrame({"id": pdf["id"], "x": x[:, 0], "y": x[:, 1]})
     return run
 
 
 def place_against_layout(dissim: DataFrame, id_col: str, layout: DataFrame, layout_id: str,
-                         rounds: int = SELLER_ROUNDS) -> DataFrame:
+                         step: float = SELLER_STEP) -> DataFrame:
     """(id, x, y) of every item of (id, layout_id, dissimilarity) placed in a fixed layout."""
     fixed = layout.orderBy(layout_id).collect()
     names = [r[layout_id] for r in fixed]
@@ -142,7 +153,7 @@ def place_against_layout(dissim: DataFrame, id_col: str, layout: DataFrame, layo
             .agg(F.array_sort(F.collect_list(F.struct("_q", "dissimilarity"))).alias("_d"))
             .select(F.col(id_col).alias("id"),
                     F.transform("_d", lambda s: s["dissimilarity"].cast("double")).alias("d")))
-    return (rows.mapInPandas(_place_points(centres, rounds), "id string, x double, y double")
+    return (rows.mapInPandas(_place_points(centres, step), "id string, x double, y double")
             .withColumnRenamed("id", id_col))
 
 

@@ -207,3 +207,16 @@ def test_approximate_ties_follow_whole_ids(spark):
     scores = ranking.approx_equal_rank_scores(rows, {"v": "s"}, "id").orderBy("id").collect()
     exact = ranking.equal_rank_scores(rows, {"v": "s"}, "id", 1000).orderBy("id").collect()
     assert [r.s for r in scores] == [r.s for r in exact]
+
+
+def test_placed_points_rest_where_their_stress_is_least(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(6, 2))
+    layout = spark.createDataFrame([(f"c{i}", float(x), float(y)) for i, (x, y) in enumerate(centres)], "c string, x double, y double")
+    wanted = rng.uniform(0.2, 2, size=(5, 6))
+    rows = [(f"s{i}", f"c{j}", float(wanted[i, j])) for i in range(5) for j in range(6)]
+    found = landscape.place_against_layout(spark.createDataFrame(rows, "s string, c string, dissimilarity double"), "s", layout, "c").collect()
+    for r in found:
+        stress = lambda x, y: ((np.hypot(*(centres - [x, y]).T) - wanted[int(r.s[1:])]) ** 2).sum()
+        around = [stress(r.x + 0.01 * math.cos(a), r.y + 0.01 * math.sin(a)) for a in range(6)]
+        assert stress(r.x, r.y) < min(around)
