@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import landscape, text
 from ..operators.clustering import apply_scaler, fit_standard_scaler
+from ..operators.ranking import rank_distributed
+from ..operators.smooth_surface import smooth_surface
 from ..sources.tables import Tables
 from .base import load_wide, narrow
 from .catalog import category_sales, seller_sales
@@ -128,6 +130,22 @@ def landscape_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return landscape.surface(points)
 
 
+def smooth_heights(points: DataFrame) -> DataFrame:
+    """(kind, i, j, x, y, z): the points themselves, numbered by place, and the nodes of a smooth surface through them.
+
+    Points (x, y, z) at the same place count as one with their mean height; those without a place or height are left out.
+    """
+    places = points.where("x is not null and y is not null and z is not null").groupBy("x", "y").agg(F.avg("z").alias("z"))
+    numbered = checkpointed(rank_distributed(places, ["x", "y"], None, "_n"))
+    own = numbered.select(F.lit("point").alias("kind"), (F.col("_n") - 1).cast("int").alias("i"), F.lit(0).alias("j"), "x", "y", "z")
+    return own.unionByName(smooth_surface(numbered.select("x", "y", "z")).withColumn("kind", F.lit("node")))
+
+
+def landscape_cubic_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth height surface through every category and seller of the landscape, at 100 x 100 nodes."""
+    return smooth_heights(landscape_points(load_wide(spark, data_dir)))
+
+
 def review_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """tf-idf weights (unit length per review, 6 decimals) of the review messages."""
     reviews = Tables(spark, data_dir).order_reviews
