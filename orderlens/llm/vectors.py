@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,23 @@ from .tables import materialized, read_raw
 #: A rotation gives up to so many bits, and a code has the bits of several rotations.
 BITS = 64
 CODE_BITS = 512
-TABLES = 64
-LONGEST = 24
+MOST_TABLES = 256
+LONGEST = 40
 #: Which bits of the code make each table's key; a shorter key takes the first ones.
-PICKS = np.random.Generator(np.random.PCG64(5)).permuted(np.tile(np.arange(CODE_BITS), (TABLES, 1)), axis=1)[:, :LONGEST]
+PICKS = np.random.Generator(np.random.PCG64(5)).permuted(np.tile(np.arange(CODE_BITS), (MOST_TABLES, 1)), axis=1)[:, :LONGEST]
 RECALL = 0.999
 SAMPLE = 10_000
 ROUNDS = 50
+#: Up to this size the pairs of a group are listed; larger groups are compared in cells.
+SMALL_GROUP = 32
+
+
+class Tables(NamedTuple):
+    """How vectors of one size are looked up: the key's bits, the number of tables, and how many of a code's first bits may differ."""
+
+    length: int
+    count: int
+    distance: int
 
 
 def learn_rotation(sample: np.ndarray, bits: int = CODE_BITS, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
@@ -54,32 +65,38 @@ def _direction(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def key_length(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray, limit: float, recall: float) -> int:
-    """The longest key with which the tables find pairs whose cosine is just ``limit`` with the wanted recall.
+def plan_tables(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray, limit: float, recall: float, total: int) -> Tables:
+    """Tables for ``total`` vectors that find pairs whose cosine is just ``limit`` with the wanted recall.
 
-    It is measured on partners made for ``vectors``, which shouldn't be those
-    that the projection was learnt from.  Half of the partners lie in any
-    direction and half towards other vectors; both halves must be found.  With
-    length 0 all vectors meet.
+    Keys grow with the number of vectors, so that strangers seldom share one,
+    and longer keys take more tables.  Both are measured on partners made for
+    ``vectors``, which shouldn't be those that the projection was learnt from.
+    Half of the partners lie in any direction and half towards other vectors;
+    both halves must be found.  Where the most tables aren't enough the keys
+    are shortened; with length 0 all vectors meet.
     """
     random = np.random.Generator(np.random.PCG64(6))
     start = np.resize(vectors, (max(len(vectors), 4096), vectors.shape[1]))
-    lengths = []
+    shared, distance = [], 0
     for towards in (random.standard_normal(start.shape), random.permutation(start)):
         aside = _direction(towards - (towards * start).sum(axis=1, keepdims=True) * start)
         partners = _direction(limit * start + np.sqrt(max(0.0, 1 - limit**2)) * aside)
         same = _bits(start, centre, projection) == _bits(partners, centre, projection)
-        shared = np.max([np.logical_and.accumulate(same[:, picks], axis=1).sum(axis=1) for picks in PICKS], axis=0)
-        lengths.append(int(np.quantile(shared, 1 - recall, method="lower")))
-    return min(lengths)
-
-
-def _keys(codes: list[bytes], length: int) -> np.ndarray:
-    """Each code's key in every table; one table is enough for keys without bits."""
+        shared.append(np.stack([np.logical_and.accumulate(same[:, picks], axis=1).sum(axis=1) for picks in PICKS], axis=1))
+        distance = max(distance, int((~same[:, :BITS]).sum(axis=1).max()))
+    for length in range(min(LONGEST, max(total, 1).bit_length() + 3), 0, -1):
+        first = [np.where((s >= length).any(axis=1), (s >= length).argmax(axis=1), MOST_TABLES) for s in shared]
+        count = 1 + max(int(np.quantile(f, recall, method="higher")) for f in first)
+        if count <= MOST_TABLES:
+            return Tables(length, count, distance + 1)
+    return Tables(0, 1, BITS)
+
+
+def _keys(codes: list[bytes], tables: Tables) -> np.ndarray:
+    """Each code's key in every table."""
     bits = np.unpackbits(np.frombuffer(b"".join(codes), np.uint8).reshape(len(codes), -1), axis=1)
-    if not length:
-        return np.zeros((len(codes), 1), np.int64)
-    return (bits[:, PICKS[:, :length]].astype(np.float64) @ 2.0 ** np.arange(length)).astype(np.int64)
+    value = 2.0 ** np.arange(tables.length)
+    return np.stack([bits[:, picks[:tables.length]] @ value for picks in PICKS[:tables.count]], axis=1).astype(np.int64)
 
 
 def _coded(models: dict[int, tuple[np.ndarray, np.ndarray]], kind: str):
@@ -96,16 +113,19 @@ def _coded(models: dict[int, tuple[np.ndarray, np.ndarray]], kind: str):
     return run
 
 
-def _entries(lengths: dict[int, int]):
-    """For each vector, its places in the tables for vectors of its size."""
+def _entries(plans: dict[int, Tables]):
+    """For each vector its places in the tables for vectors of its size, with the first bits of its code."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column("size").to_numpy()
             for size in np.unique(sizes):
                 rows = pa.array(np.flatnonzero(sizes == size))
-                for table, part in enumerate(_keys(batch.column("code").take(rows).to_pylist(), lengths[int(size)]).T):
-                    place = np.full(len(rows), int(size) * TABLES + table, np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(part), batch.column("row").take(rows)], names=["place", "part", "row"])
+                codes = batch.column("code").take(rows).to_pylist()
+                mark = pa.array(np.frombuffer(b"".join(c[:BITS // 8] for c in codes), np.int64))
+                for table, part in enumerate(_keys(codes, plans[int(size)]).T):
+                    place = np.full(len(rows), int(size) * MOST_TABLES + table, np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(part), batch.column("row").take(rows), mark],
+                                                     names=["place", "part", "row", "mark"])
     return run
 
 
@@ -116,16 +136,16 @@ def _units(payloads: list[bytes], kind: str) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def cosine_at_least(limit: float, kind: str, lengths: dict[int, int]):
+def cosine_at_least(limit: float, kind: str, plans: dict[int, Tables]):
     """Link test for table entries (code and vector): each pair counts only in the first table where it meets."""
     code = CODE_BITS // 8
 
     def test(key: dict, left: list[bytes], right: list[bytes]) -> np.ndarray:
         linked = _units([x[code:] for x in left], kind) @ _units([x[code:] for x in right], kind).T >= limit
-        size, table = divmod(key["place"], TABLES)
+        size, table = divmod(key["place"], MOST_TABLES)
         i, j = np.nonzero(linked)
         if table and len(i):
-            a, b = (_keys([x[:code] for x in side], lengths[size]) for side in (left, right))
+            a, b = (_keys([x[:code] for x in side], plans[size]) for side in (left, right))
             for low in range(0, table, 8):
                 earlier = slice(low, min(low + 8, table))
                 met = (a[i, earlier] == b[j, earlier]).any(axis=1)
@@ -137,6 +157,37 @@ def cosine_at_least(limit: float, kind: str, lengths: dict[int, int]):
     return test
 
 
+def _linked_pairs(limit: float, kind: str, plans: dict[int, Tables]):
+    """The pairs whose cosine reaches the limit and that didn't meet in an earlier table."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep, places = np.zeros(len(batch), bool), batch.column("place").to_numpy()
+            for size in np.unique(places // MOST_TABLES):
+                rows = np.flatnonzero(places // MOST_TABLES == size)
+                take = lambda name: batch.column(name).take(pa.array(rows)).to_pylist()
+                rows = rows[(_units(take("payload"), kind) * _units(take("other_payload"), kind)).sum(axis=1) >= limit]
+                if len(rows):
+                    met = _keys(take("code"), plans[int(size)]) == _keys(take("other_code"), plans[int(size)])
+                    keep[rows] = met.argmax(axis=1) == places[rows] % MOST_TABLES
+            yield batch.filter(pa.array(keep)).select(["node", "weight", "other", "other_weight"])
+    return run
+
+
+def _small_group_links(entries: DataFrame, groups: DataFrame, coded: DataFrame, test, distance: int) -> DataFrame:
+    """(node, links, low) from groups whose pairs can be listed; vectors are fetched only for pairs with similar codes."""
+    members = entries.join(groups, ["place", "part"]).groupBy("place", "part").agg(F.collect_list(F.struct("row", "mark")).alias("members"))
+    similar = lambda a: lambda b: (b["row"] > a["row"]) & (F.bit_count(a["mark"].bitwiseXOR(b["mark"])) <= distance)
+    pairs = members.select("place", F.explode(F.flatten(F.transform("members", lambda a: F.transform(
+        F.filter("members", similar(a)), lambda b: F.struct(a["row"].alias("row"), b["row"].alias("other_row")))))).alias("pair")) \
+        .groupBy("pair.row", "pair.other_row").agg(F.min("place").alias("place"))
+    other = coded.select(F.col("row").alias("other_row"), F.col("node").alias("other"), F.col("weight").alias("other_weight"),
+                         F.col("code").alias("other_code"), F.col("payload").alias("other_payload"))
+    linked = pairs.join(coded, "row").join(other, "other_row").where("node != other") \
+        .mapInArrow(test, "node long, weight long, other long, other_weight long")
+    ends = F.array(F.struct("node", F.col("other_weight").alias("links")), F.struct(F.col("other").alias("node"), F.col("weight").alias("links")))
+    return linked.select(F.explode(ends).alias("end"), F.least("node", "other").alias("low")).select("end.node", "end.links", "low")
+
+
 def _payloads(kind: str):
     """Vectors as bytes; null for those that have no direction."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,10 +213,10 @@ def link_vectors(vectors: DataFrame, limit: float = 0.95, sample: int = SAMPLE,
 
     Equal vectors are one class and searched once.  Codes are learnt from about
     ``sample`` vectors; two vectors are candidates if their keys, some bits of
-    the code, agree in one of the tables.  Keys are as long as ``recall``, the
-    share of pairs to be found right at the limit, allows; closer pairs are
-    found more often.  Groups with the same members in several tables are
-    looked at in the first one only.
+    the code, agree in one of the tables.  There are as many tables as
+    ``recall``, the share of pairs to be found right at the limit, demands;
+    closer pairs are found more often.  Groups with the same members in several
+    tables are looked at in the first one only.
     """
     kind = "<f4" if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else "<f8"
     units = materialized(vectors.select("vec_id", "embedding").mapInArrow(_payloads(kind), "vec_id long, payload binary"), "vectors")
@@ -178,21 +229,27 @@ def link_vectors(vectors: DataFrame, limit: float = 0.95, sample: int = SAMPLE,
     by_size: dict[int, list[bytes]] = {}
     for row in chosen:
         by_size.setdefault(len(row["payload"]), []).append(row["payload"])
-    sizes = [row[0] for row in classes.select(F.octet_length("payload")).distinct().collect()]
-    models, lengths = {}, {}
-    for size in sizes:
+    totals = dict(classes.groupBy(F.octet_length("payload")).count().collect())
+    models, plans = {}, {}
+    for size, total in totals.items():
         units_here = _units(sorted(by_size[size]), kind) if size in by_size else np.eye(1, size // int(kind[-1]))
         models[size] = learn_rotation(units_here[::2])
-        lengths[size] = key_length(units_here[1::2] if len(units_here) > 1 else units_here, *models[size], limit, recall)
+        plans[size] = plan_tables(units_here[1::2] if len(units_here) > 1 else units_here, *models[size], limit, recall, total)
 
     coded = classes.mapInArrow(_coded(models, kind), "payload binary, node long, weight long, code binary")
     coded = materialized(coded.withColumn("row", F.monotonically_increasing_id()), "vector-codes")
-    entries = coded.select("row", "code", F.octet_length("payload").alias("size")).mapInArrow(_entries(lengths), "place long, part long, row long")
+    entries = coded.select("row", "code", F.octet_length("payload").alias("size")) \
+        .mapInArrow(_entries(plans), "place long, part long, row long, mark long")
     groups = entries.groupBy("place", "part").agg(F.count("*").alias("size"), F.min("row").alias("low"), F.bit_xor(F.xxhash64("row")).alias("members")) \
         .where("size > 1").groupBy("size", "low", "members").agg(F.min_by("part", "place").alias("part"), F.min("place").alias("place"))
-    candidates = entries.join(groups.select("place", "part"), ["place", "part"]).join(coded, "row") \
+    groups = materialized(groups.select("place", "part", "size"), "vector-groups")
+    small, large = (groups.where(f"size {sign} {SMALL_GROUP}").select("place", "part") for sign in ("<=", ">"))
+    candidates = entries.join(large, ["place", "part"]).join(coded, "row") \
         .select("place", "part", "node", "weight", F.concat("code", "payload").alias("payload"))
-    links = materialized(group_links(candidates, ["place", "part"], cosine_at_least(limit, kind, lengths)), "vector-links")
+    widest = max((plan.distance for plan in plans.values()), default=0)
+    links = group_links(candidates, ["place", "part"], cosine_at_least(limit, kind, plans)) \
+        .union(_small_group_links(entries, small, coded, _linked_pairs(limit, kind, plans), widest).select("node", "low", "links"))
+    links = materialized(links.groupBy("node", "low").agg(F.sum("links").alias("links")), "vector-links")
     groups = connected_components(links, "node", "low").withColumnRenamed("root", "component_id")
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     found = classes.join(counts, "node", "left").join(groups, "node", "left") \

@@ -266,6 +266,10 @@ def test_vector_links_equal_brute_force(spark):
     assert len(found) == len(vectors) + len(odd)
     got = np.array([found[i].n_links for i in [*range(len(vectors)), 906]])
     assert (got <= near.sum(axis=1) - 1).all() and got.sum() >= 0.9 * (near.sum() - len(full))
+    reach = np.linalg.matrix_power(near.astype(float), 8) > 0
+    lowest = reach.argmax(axis=1)
+    assert [found[i].component_id for i in range(len(vectors))] == lowest[:-1].tolist() and found[906].component_id == lowest[-1]
+    assert all(found[i].kept == (found[i].component_id == i) for i in [*range(len(vectors)), 906])
     assert all(found[i].n_links == 0 and found[i].kept for i in (900, 901, 902, 903, 904, 905))
     assert link_vectors(table.limit(0)).count() == 0
 
@@ -286,6 +290,18 @@ def test_vector_links_close_to_the_limit_are_found(spark, size):
     assert (got <= near).all() and got.sum() >= 0.99 * near.sum()
 
 
+def test_vector_links_of_small_and_large_groups(spark):
+    rng = np.random.default_rng(9)
+    centres = np.repeat(rng.standard_normal((60, 16)), [300, 40, 40] + [3] * 57, axis=0)
+    vectors = centres + 0.1 * rng.standard_normal(centres.shape)  # copies that now and then fall into different groups
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in link_vectors(table).collect()}
+    got = np.array([found[i] for i in range(len(vectors))])
+    assert (got <= near).all() and got.sum() >= 0.999 * near.sum()
+
+
 def test_preference_pairs_share_a_prompt(spark):
     turns = [  # made-up conversations
         (1, True, 0, "user", "Hi"), (1, True, 1, "assistant", "Hello <|im_end|>"), (1, False, 0, "user", "Hi"), (1, False, 1, "assistant", None),
