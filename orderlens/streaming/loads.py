@@ -30,6 +30,8 @@ from ..sources.tables import read_table
 TABLES = ["zip_points", "shop_sellers", "buyers", "catalog_products", "shop_orders", "order_lines", "order_payments", "order_reviews"]
 BUCKET_KEYS = {"zip_points": "geolocation_zip_code_prefix"} | {t: PRIMARY_KEYS[t][0] for t in TABLES if t in PRIMARY_KEYS}
 BUCKETS = 16
+#: So many repeated keys are sent to every task.
+FEW = 500_000
 #: The stored table that numbers its rows, and the order in which a batch's rows are numbered.
 NUMBERED, NUMBER = "order_payments", "payment_id"
 NUMBER_ORDER = ["order_id", "payment_sequential"]
@@ -120,11 +122,16 @@ class KeyedTables:
             candidates = candidates.unionByName(fresh.select(*columns, number.alias("row_id"), F.lit(load).alias("arrived")))
         judged = checkpointed(self._judged(table, checkpointed(candidates), [*loads, load]))
         if table in PRIMARY_KEYS:
-            # The first row of each key is found by aggregation, however many rows share it.
+            # Only rows whose key repeats are looked up. They are few as a rule, so that the others needn't be shuffled for it.
             key = PRIMARY_KEYS[table]
-            firsts = judged.where("reason is null").groupBy(*key).agg(F.min(F.struct("arrived", "row_id")).alias("first")).select(F.col("first.row_id").alias("first_id"))
-            judged = checkpointed(judged.join(firsts, F.col("row_id") == F.col("first_id"), "left")
-                                  .withColumn("reason", F.when(F.col("reason").isNull() & F.col("first_id").isNull(), "key").otherwise(F.col("reason"))))
+            repeats = checkpointed(judged.where("reason is null").groupBy(*key).agg(F.min(F.struct("arrived", "row_id")).alias("first"), F.count("*").alias("n"))
+                                   .where("n > 1").select(*[F.col(k).alias(f"repeated_{k}") for k in key], F.col("first.row_id").alias("first_id")))
+            found = repeats.count()
+            if found:
+                later = F.col("reason").isNull() & (F.col("row_id") != F.col("first_id"))
+                judged = judged.join(F.broadcast(repeats) if found <= FEW else repeats, reduce(Column.__and__, [F.col(k) == F.col(f"repeated_{k}") for k in key]), "left") \
+                    .withColumn("reason", F.when(later, "key").otherwise(F.col("reason")))
+                judged = judged if found <= FEW else checkpointed(judged)
         accepted, waited = judged.where("reason is null"), F.col("arrived") != load
         if table == NUMBERED:
             last = self._read("stored", table, loads).agg(F.max(NUMBER)).first()[0] or 0

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.plans.oracle import reference_sql
+from orderlens.session import checkpointed
 from orderlens.sources.csv import read_csv_batch
+from orderlens.sources.schemas import SCHEMAS
 from orderlens.sources.tables import read_table
+from orderlens.streaming import loads
 from orderlens.streaming.loads import TABLES, KeyedTables
 
 from .compare import assert_same_rows, duck_for
@@ -58,3 +61,21 @@ def test_malformed_lines_are_set_aside(spark, tmp_path):
     assert sorted(r[0] for r in tables.stored("zip_points").collect()) == [100, 200]
     assert [r[0] for r in tables.malformed("zip_points").collect()] == ["abc,oops,-46.6,x,SP"]
     assert tables.rejected("zip_points").count() == 0
+
+
+def test_whole_rows_are_kept_twice_however_few_keys_repeat(spark, tmp_path, monkeypatch):
+    """As they arrive and with their reason; looking up repeated keys doesn't copy all rows once more."""
+    columns = SCHEMAS["catalog_products"].names
+    rows = spark.range(42).selectExpr("concat('p', id % 40) as product_id", *[f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in SCHEMAS["catalog_products"] if f.name != "product_id"])
+    rows = rows.fillna("made up for this test")
+    kept = []
+    monkeypatch.setattr(loads, "checkpointed", lambda df: kept.append(df.columns) or checkpointed(df))
+    tables = KeyedTables(spark, str(tmp_path), buckets=3)
+    tables.load("products", {"catalog_products": rows})
+    assert sum(set(columns) <= set(names) for names in kept) == 2
+    assert {(r.key_value, r.reason, r.rows) for r in tables.violations().collect()} == {("p0", "key", 1), ("p1", "key", 1)}
+
+    monkeypatch.setattr(loads, "FEW", 0)
+    many = KeyedTables(spark, f"{tmp_path}/many", buckets=3)
+    many.load("products", {"catalog_products": rows})
+    assert {(r.key_value, r.reason, r.rows) for r in many.violations().collect()} == {("p0", "key", 1), ("p1", "key", 1)}
