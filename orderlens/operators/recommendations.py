Hand no null lists to Python in personal_product_recommendations

Symptom: the stage that scores candidates took over half of the job's task time, nearly all of it in the JVM and not in the scoring itself.
Evidence: thread samples showed Spark's Arrow writer filling the list column's offsets; rows without a list made it start again at the first null for every further row, up to 10,000 times a batch.
Fix: similarities go to Python with an empty list in place of a null one; a missing other item now tells the sets from the similarities.
Effect: at 1 GB of input CPU 1962 -> 1546 s, shuffle 5.62 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 95 -> 42 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 9933 -> 7218 s, shuffle 44.29 -> 44.29 GB, spill 8.51 -> 8.57 GB, read 2.50 -> 2.50 GB, longest task 240 -> 134 s, peak JVM execution memory of a task 1409 -> 1376 MB; with hot keys, at 1 GB of input CPU 2024 -> 1668 s, shuffle 4.93 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 158 -> 118 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -130,9 +130,9 @@ def set_candidates(sets: DataFrame, similar: DataFrame, items: int, most: int) -
         held, known = [[np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]], None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            near = rows.filter(rows["items"].is_null())
+            near = rows.filter(rows["other"].is_valid())
             held.append([near[c].to_numpy() for c in ("id", "other", "value")])
-            rows = rows.filter(rows["items"].is_valid()).combine_chunks()
+            rows = rows.filter(rows["other"].is_null()).combine_chunks()
             if not len(rows):
                 continue
             if known is None:
@@ -142,9 +142,11 @@ def set_candidates(sets: DataFrame, similar: DataFrame, items: int, most: int) -
             for who, other, score in known.best(owner, lists.flatten().to_numpy(), rows["value"].to_numpy(), most):
                 yield pa.RecordBatch.from_arrays([pa.array(ids[who]), pa.array(other), pa.array(score)], ["owner", "item", "score"])
 
-    # Each task gets the similarities first, then the sets.
+    # Each task gets the similarities first, then the sets.  Similarities get an empty list here: while an Arrow batch is
+    # written, Spark goes through all null lists at its end again for each further row.
+    filled = F.coalesce("items", F.array().cast("array<bigint>")).alias("items")
     return lists.union(asked).repartitionById(parts, "part").sortWithinPartitions(F.col("items").isNotNull()) \
-        .select("id", "other", "value", "items").mapInArrow(best, "owner long, item long, score double")
+        .select("id", "other", "value", filled).mapInArrow(best, "owner long, item long, score double")
 
 
 def recommend(purchases: DataFrame, most: int = 10) -> DataFrame:

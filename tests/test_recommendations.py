@@ -54,3 +54,12 @@ def test_few_candidates_leave_the_tasks_and_none_of_the_best_is_lost(spark, monk
     sets = spark.createDataFrame([(p, i, 1, len(items)) for p, items in bought.items() for i in items], "owner long, item long, people long, size long")
     candidates = recommendations.set_candidates(sets, checkpointed(recommendations.item_similarities(sets)), 300, 10).count()
     assert candidates < sum(map(len, scores.values())) / 4
+
+
+def test_no_null_lists_go_to_python(spark):
+    """Null lists make Spark's Arrow writer slow: for each row it goes through those before it again."""
+    sets = spark.createDataFrame([(0, 0, 2, 2), (0, 1, 2, 2), (1, 0, 1, 1)], "owner long, item long, people long, size long")
+    candidates = recommendations.set_candidates(sets, recommendations.item_similarities(sets), 2, 10)
+    sent = candidates._jdf.queryExecution().analyzed().children().head().schema()
+    assert not sent.apply("items").nullable()
+    assert [(r.owner, r.item, round(r.score, 6)) for r in candidates.collect()] == [(1, 1, 0.816497)]
