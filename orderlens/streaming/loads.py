@@ -120,12 +120,18 @@ class KeyedTables:
                 fresh = fresh.where(f"{MALFORMED} is null")
             number = F.concat_ws("-", F.lit(load), F.monotonically_increasing_id().cast("string"))
             candidates = candidates.unionByName(fresh.select(*columns, number.alias("row_id"), F.lit(load).alias("arrived")))
-        judged = checkpointed(self._judged(table, checkpointed(candidates), [*loads, load]))
+        candidates = checkpointed(candidates)
+        touched = self._touched(table, candidates)
+        judged = checkpointed(self._judged(table, candidates, [*loads, load], touched))
         if table in PRIMARY_KEYS:
-            # Only rows whose key repeats are looked up. They are few as a rule, so that the others needn't be shuffled for it.
+            # Only rows whose key repeats or is stored are looked up. They are few as a rule, so that the others needn't be shuffled for it.
             key = PRIMARY_KEYS[table]
-            repeats = checkpointed(judged.where("reason is null").groupBy(*key).agg(F.min(F.struct("arrived", "row_id")).alias("first"), F.count("*").alias("n"))
-                                   .where("n > 1").select(*[F.col(k).alias(f"repeated_{k}") for k in key], F.col("first.row_id").alias("first_id")))
+            arrived = judged.where("reason is null").select(*key, F.struct("arrived", "row_id").alias("row"))
+            stored = self._near(table, loads, touched[key[0]]).select(*key, F.lit(None).cast(arrived.schema["row"].dataType).alias("row"))
+            # A stored key's rows are all late: none of them has the empty id.
+            first = F.when(F.col("fresh") == F.col("n"), F.col("first.row_id")).otherwise("")
+            repeats = checkpointed(arrived.union(stored).groupBy(*key).agg(F.min("row").alias("first"), F.count("row").alias("fresh"), F.count("*").alias("n"))
+                                   .where("n > 1 and fresh > 0").select(*[F.col(k).alias(f"repeated_{k}") for k in key], first.alias("first_id")))
             found = repeats.count()
             if found:
                 later = F.col("reason").isNull() & (F.col("row_id") != F.col("first_id"))
@@ -147,28 +153,24 @@ class KeyedTables:
                  for child, col, parent, pcol in FOREIGN_KEYS if child == table and parent in grown]
         return reduce(DataFrame.union, found).dropDuplicates(["row_id"]) if found else waiting.limit(0)
 
-    def _judged(self, table: str, rows: DataFrame, loads: list[str]) -> DataFrame:
-        """``rows`` with the first rule that they break on their own, or against what is stored."""
-        names = [(col, parent, pcol) for child, col, parent, pcol in FOREIGN_KEYS if child == table]
-        own = PRIMARY_KEYS.get(table, [])
-        asked = [c for c, _, _ in names] + own[:1]
-        touched = rows.agg(F.lit(0).alias("none"), *[F.collect_set(self._bucket(c)).alias(f"in_{i}") for i, c in enumerate(asked)]).first()
-
-        def known(at: int, of: str, keys: dict[str, str]) -> DataFrame:
-            near = self._read("stored", of, loads).where(F.col("bucket").isin(touched[f"in_{at}"]))
-            return near.select(*[F.col(k).alias(name) for k, name in keys.items()]).distinct()
-
-        orphan, taken = F.lit(False), F.lit(False)
-        for i, (col, parent, pcol) in enumerate(names):
-            rows = rows.join(known(i, parent, {pcol: f"parent_{i}"}), F.col(col) == F.col(f"parent_{i}"), "left")
+    def _touched(self, table: str, rows: DataFrame) -> dict[str, list[int]]:
+        """The buckets that the references and keys of ``rows`` fall in, by column."""
+        asked = dict.fromkeys([col for child, col, _, _ in FOREIGN_KEYS if child == table] + PRIMARY_KEYS.get(table, [])[:1])
+        return rows.agg(F.lit(0).alias("none"), *[F.collect_set(self._bucket(c)).alias(c) for c in asked]).first().asDict()
+
+    def _near(self, table: str, loads: list[str], buckets: list[int]) -> DataFrame:
+        """Stored rows of some buckets."""
+        return self._read("stored", table, loads).where(F.col("bucket").isin(buckets))
+
+    def _judged(self, table: str, rows: DataFrame, loads: list[str], touched: dict[str, list[int]]) -> DataFrame:
+        """``rows`` with the first rule that they break, but for repeated keys."""
+        orphan = F.lit(False)
+        for i, (col, parent, pcol) in enumerate((col, parent, pcol) for child, col, parent, pcol in FOREIGN_KEYS if child == table):
+            known = self._near(parent, loads, touched[col]).select(F.col(pcol).alias(f"parent_{i}")).distinct()
+            rows = rows.join(known, F.col(col) == F.col(f"parent_{i}"), "left")
             orphan |= F.col(col).isNotNull() & F.col(f"parent_{i}").isNull()
-        if own:
-            keys = known(len(names), table, {k: f"stored_{k}" for k in own})
-            rows = rows.join(keys, reduce(Column.__and__, [F.col(k) == F.col(f"stored_{k}") for k in own]), "left")
-            taken = F.col(f"stored_{own[0]}").isNotNull()
         empty = reduce(Column.__or__, [F.col(c).isNull() for c in REQUIRED_COLUMNS[table]])
-        reason = F.when(empty, "null").when(orphan, "parent").when(taken, "key")
-        return rows.select(*SCHEMAS[table].names, "row_id", "arrived", reason.alias("reason"))
+        return rows.select(*SCHEMAS[table].names, "row_id", "arrived", F.when(empty, "null").when(orphan, "parent").alias("reason"))
 
     def violations(self) -> DataFrame:
         """(table_name, key_value, reason, rows) over all rejected rows; parts of a key are joined by '|'."""

@@ -79,3 +79,20 @@ def test_whole_rows_are_kept_twice_however_few_keys_repeat(spark, tmp_path, monk
     many = KeyedTables(spark, f"{tmp_path}/many", buckets=3)
     many.load("products", {"catalog_products": rows})
     assert {(r.key_value, r.reason, r.rows) for r in many.violations().collect()} == {("p0", "key", 1), ("p1", "key", 1)}
+
+
+def test_stored_keys_are_found_without_joining_all_rows_to_them(spark, tmp_path, monkeypatch):
+    columns = SCHEMAS["shop_sellers"].names
+
+    def sellers(*ids):  # made up for the test
+        return spark.createDataFrame([(i,) for i in ids], "seller_id string").select(*[F.col(c) if c == "seller_id" else F.lit(None).cast(SCHEMAS["shop_sellers"][c].dataType).alias(c) for c in columns])
+
+    plans = []
+    monkeypatch.setattr(loads, "checkpointed", lambda df: plans.append((df.columns, df._jdf.queryExecution().optimizedPlan().toString())) or checkpointed(df))
+    monkeypatch.setattr(loads, "FOREIGN_KEYS", [])
+    tables = KeyedTables(spark, str(tmp_path), buckets=3)
+    tables.load("first", {"shop_sellers": sellers("a", "b", "b", None)})
+    tables.load("second", {"shop_sellers": sellers("b", "b", "c", "c", "c", "d", None)})
+    assert sorted(r.seller_id for r in tables.stored("shop_sellers").collect()) == ["a", "b", "c", "d"]
+    assert {(r.key_value, r.reason, r.rows) for r in tables.violations().collect()} == {("b", "key", 3), ("c", "key", 2), ("", "null", 2)}
+    assert not any("Join" in plan for names, plan in plans if "reason" in names)
