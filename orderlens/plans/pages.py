@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from .requests import metric_rows, panel_rows
 
 ROW_GROUP_BYTES = 16 << 20
@@ -35,8 +36,9 @@ def all_seller_pages(spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     wide = table("wide_order_items").where("seller_id is not null")
-    found = wide.groupBy("seller_id").agg(F.count(F.lit(1)).alias("lines")).join(table("seller_locations"), "seller_id", "left") \
-        .withColumn("status", F.when(F.col("seller_lat").isNull(), "no_location").otherwise("ok"))
+    # One row per seller, kept because every panel asks for it: else the order lines are counted again.
+    found = checkpointed(wide.groupBy("seller_id").agg(F.count(F.lit(1)).alias("lines")).join(table("seller_locations"), "seller_id", "left")
+                         .withColumn("status", F.when(F.col("seller_lat").isNull(), "no_location").otherwise("ok")))
     ok = found.where("status = 'ok'").select("seller_id")
 
     def theirs(rows: DataFrame) -> DataFrame:

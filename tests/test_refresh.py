@@ -86,3 +86,12 @@ def test_lookup_reads_few_row_groups(spark, tmp_path):
     assert found.collect()[0].value == 77
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 1 <= scan.metrics().apply("numOutputRows").value() < 20_000
+
+
+def _relations(df):
+    return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation [" in line]
+
+
+def test_order_lines_are_not_counted_again_for_each_panel(spark, published):
+    made = pages.all_seller_pages(spark, refresh.published_folder(spark, published[0]))
+    assert sum("order_status#" in line for line in _relations(made)) == 1
