@@ -66,9 +66,9 @@ def pages_of(spark: SparkSession, folder: str, logins: Iterable[str]) -> DataFra
                                   "login_id string, seller_id string, login_status string")
     sellers = sorted({row["seller_id"] for row in known.values()})
     pages = spark.read.parquet(f"{folder}/seller_pages").where(F.col("seller_id").isin(sellers))
-    found = F.broadcast(asked).join(pages.where("panel = 'status'"), "seller_id", "left")
+    # A login without a page still has a status; every seller with a page has a row for it there.
+    is_status = F.coalesce("panel", F.lit("status")) == "status"
     label = F.when(F.col("login_status") != "ok", F.col("login_status")).otherwise(F.coalesce("label", F.lit("no_data")))
-    status = found.select("login_id", "seller_id", F.lit("status").alias("panel"), label.alias("label"), F.lit("lines").alias("metric"),
-                          F.coalesce("value", F.lit(0.0)).alias("value"))
-    panels = pages.where("panel != 'status'").join(F.broadcast(asked.where("login_status = 'ok'")), "seller_id")
-    return status.unionByName(panels.drop("login_status"))
+    return asked.join(pages, "seller_id", "left").where(is_status | (F.col("login_status") == "ok")).select(
+        "login_id", "seller_id", F.coalesce("panel", F.lit("status")).alias("panel"), F.when(is_status, label).otherwise(F.col("label")).alias("label"),
+        F.coalesce("metric", F.lit("lines")).alias("metric"), F.when(is_status, F.coalesce("value", F.lit(0.0))).otherwise(F.col("value")).alias("value"))

@@ -92,6 +92,18 @@ def _relations(df):
     return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation [" in line]
 
 
+def test_pages_are_read_once_for_all_logins(spark, tmp_path):
+    logins = [("ann", "s1", "ok"), ("bob", "s2", "ok"), ("cid", "s1", "unknown_seller")]  # made up for the test
+    rows = [("s1", "status", "ok", "lines", 3.0), ("s1", "sales", "1 toys", "share", None), ("s3", "status", "ok", "lines", 9.0)]
+    spark.createDataFrame(logins, "login_id string, seller_id string, status string").write.parquet(f"{tmp_path}/seller_login_lookup")
+    spark.createDataFrame(rows, "seller_id string, panel string, label string, metric string, value double").write.parquet(f"{tmp_path}/seller_pages")
+    found = pages.pages_of(spark, str(tmp_path), ["ann", "bob", "cid", "dee", "ann"])
+    assert {tuple(r) for r in found.collect()} == {
+        ("ann", "s1", "status", "ok", "lines", 3.0), ("ann", "s1", "sales", "1 toys", "share", None), ("bob", "s2", "status", "no_data", "lines", 0.0),
+        ("cid", "s1", "status", "unknown_seller", "lines", 3.0), ("dee", None, "status", "unknown_login", "lines", 0.0)}
+    assert found.count() == 5 and len(_relations(found)) == 1
+
+
 def test_order_lines_are_not_counted_again_for_each_panel(spark, published):
     made = pages.all_seller_pages(spark, refresh.published_folder(spark, published[0]))
     assert sum("order_status#" in line for line in _relations(made)) == 1
